@@ -95,3 +95,29 @@ def checked_annual_well_report(
         production, completions, year_list, producing_only,
         production_keep, production_fill, completions_keep, completions_fill,
     )
+
+
+def affected_years(production: DataFrame, since) -> DataFrame:
+    """Report years with a row revised after ``since`` (null times never count)."""
+    return production.filter(F.col("revised_at") > F.lit(since)).select("report_year").distinct()
+
+
+def incremental_well_summary(production: DataFrame, since) -> DataFrame:
+    """Well summaries of the affected years only, from all rows of those years."""
+    years = affected_years(production, since)
+    return well_summary(production.join(years, "report_year", "left_semi"))
+
+
+def refresh_stored_summary(production: DataFrame, store_path: str, since) -> None:
+    """Replace the stored summary partitions of affected years; other years stay.
+
+    The store is partitioned by ``report_year``; dynamic partition overwrite
+    rewrites only the years present in the new rows.
+    """
+    (
+        incremental_well_summary(production, since)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("report_year")
+        .parquet(store_path)
+    )
