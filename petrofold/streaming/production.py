@@ -32,12 +32,27 @@ from petrofold.sources.archives import corrupt_archives, unpack_archives
 WELL_KEY = ("report_year", "API_num")
 
 
-def read_production_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Production Parquet files as a stream, with the fixed schema."""
-    reader = spark.readStream.schema(PRODUCTION_SCHEMA)
+def read_parquet_stream(
+    spark: SparkSession,
+    folder: str,
+    schema,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Parquet files landing in ``folder`` (optionally only names matching ``file_glob``) as a stream."""
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(folder)
+
+
+def read_production_stream(
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Production Parquet files as a stream, with the fixed schema."""
+    return read_parquet_stream(spark, folder, PRODUCTION_SCHEMA, file_glob, max_files_per_trigger)
 
 
 def _sum0(c: str):
@@ -182,6 +197,7 @@ __all__ = [
     "current_operator_totals",
     "current_wells",
     "read_batches",
+    "read_parquet_stream",
     "read_production_stream",
     "start_archive_intake",
     "start_late_revision_alerts",
