@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SPACES = re.compile(" +")
 
@@ -26,7 +27,7 @@ def normal_name_text(name: str | None) -> str | None:
     return _SPACES.sub(" ", s).strip(" ").upper()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normal_name(names: pd.Series) -> pd.Series:
     return names.map(normal_name_text, na_action="ignore")
 

@@ -9,7 +9,8 @@ so padding is spelled out and ids are joined with ``||``.
 from __future__ import annotations
 
 
-def _zfill(c: str, w: int) -> str:
+def zfill_sql(c: str, w: int) -> str:
+    """Zero padding to w characters after a leading sign, never truncating."""
     return (
         f"CASE WHEN length({c}) >= {w} THEN {c} "
         f"WHEN {c} LIKE '+%' OR {c} LIKE '-%' THEN left({c}, 1) || lpad(substr({c}, 2), {w - 1}, '0') "
@@ -17,13 +18,13 @@ def _zfill(c: str, w: int) -> str:
     )
 
 
-def _div(n: str, d: str) -> str:
+def ieee_div(n: str, d: str) -> str:
     return f"CASE WHEN ({d}) = 0 THEN ({n}) * 'inf'::DOUBLE ELSE ({n}) / ({d}) END"
 
 
 API_NUM_SQL = (
-    f"'05-' || {_zfill('api_county_code', 3)} || '-' || {_zfill('api_seq_num', 5)}"
-    f" || '-' || {_zfill('sidetrack_num', 2)}"
+    f"'05-' || {zfill_sql('api_county_code', 3)} || '-' || {zfill_sql('api_seq_num', 5)}"
+    f" || '-' || {zfill_sql('sidetrack_num', 2)}"
 )
 
 _M = [
@@ -42,7 +43,7 @@ filled AS (
          {", ".join(f"coalesce({m}, 0.0) AS {m}" for m in _M)}
   FROM dedup
 ), boe AS (SELECT *, oil_prod + gas_prod / 6.0 AS boe_prod FROM filled)
-SELECT *, {_div("boe_prod", "Prod_days")} AS BOEd FROM boe
+SELECT *, {ieee_div("boe_prod", "Prod_days")} AS BOEd FROM boe
 """
 
 # One row per well and report year.
@@ -55,7 +56,7 @@ agg AS (
          first(operator_num ORDER BY name ASC NULLS LAST, operator_num ASC NULLS LAST) AS operator_num,
          max(Prod_days) AS Prod_days
   FROM rows GROUP BY report_year, API_num
-), ratio AS (SELECT *, {_div("gas_prod", "oil_prod")} AS GOR FROM agg)
+), ratio AS (SELECT *, {ieee_div("gas_prod", "oil_prod")} AS GOR FROM agg)
 SELECT report_year, API_num, {", ".join(_M)}, boe_prod, BOEd, name, operator_num, Prod_days, GOR,
   CASE WHEN boe_prod = 0 THEN 'Inactive'
        WHEN oil_prod = 0 AND gas_prod > 0 AND NOT isnan(gas_prod) THEN 'Coal Bed Methane'
