@@ -202,3 +202,9 @@ SELECT setting_id, year,
        ELSE 'ok' END AS status
 FROM listed
 """
+
+WRITE_PARQUET_BY_YEAR_SQL = """
+SELECT 'production' AS table_name, report_year, count(*) AS rows FROM production GROUP BY 2
+UNION ALL
+SELECT 'completions' AS table_name, report_year, count(*) AS rows FROM completions GROUP BY 2
+"""
