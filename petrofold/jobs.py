@@ -534,3 +534,60 @@ def stream_archive_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.read_batches(
         spark, f"{out}/members", "archive_path string, member string, length bigint, sha256 string"
     )
+
+
+def convert_databases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the years whose database changed as year-partitioned Parquet.
+
+    The databases are the members of the landed archives; their tables are
+    the landed production and completions rows of those years.
+    """
+    archives = read_table(spark, tables_dir, "archives")
+    reader = stages.tables_for_years({"production": _production(spark, tables_dir), "completions": _completions(spark, tables_dir)})
+    return stages.run_conversion(
+        spark,
+        stages.database_inventory(archives),
+        read_table(spark, tables_dir, "manifest_files"),
+        reader,
+        run_dir(spark, "convert_databases"),
+        _now(),
+    )
+
+
+def publish_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the stored manifest entries twice and list every kept version.
+
+    The second publication replaces the first as current; both stay, each
+    with its manifest. Returns (version, rows) read back from the store.
+    """
+    root = run_dir(spark, "publish_version")
+    entries = manifests.manifest_entries(read_table(spark, tables_dir, "manifest_files"))
+    first, second = _now(), _now() + datetime.timedelta(seconds=1)
+    for t in (first, second):
+        versions.publish_version(root, versions.stamp_of(t), entries, entries.select("sha256", "year"))
+    kept = versions.committed_versions(spark, root)
+    frames = [
+        spark.read.parquet(versions.data_dir(root, v)).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(v).alias("version"), "rows"
+        )
+        for v in kept
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def run_all_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing, conversion and the default report in order, each gated on changes."""
+    production, completions = _production(spark, tables_dir), _completions(spark, tables_dir)
+    reader = stages.tables_for_years({"production": production, "completions": completions})
+    return stages.run_all_stages(
+        spark,
+        read_table(spark, tables_dir, "archives"),
+        read_table(spark, tables_dir, "extracted_files"),
+        read_table(spark, tables_dir, "manifest_files"),
+        reader,
+        run_dir(spark, "run_all_stages"),
+        _now(),
+    )

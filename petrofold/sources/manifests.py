@@ -152,16 +152,18 @@ def stage_changes(manifest_files: DataFrame) -> DataFrame:
 def manifest_body(entries: DataFrame) -> DataFrame:
     """One row with ``body``: a JSON object from hash to entry.
 
-    ``entries`` has sha256, year, timestamp and any of the path fields; the
-    timestamp is written to the microsecond. A manifest lists one entry per
-    landed file, so the object stays small.
+    ``entries`` has sha256, year, optionally timestamp, and any of the path
+    fields; the timestamp is written to the microsecond. A hash listed more
+    than once keeps its smallest entry, since JSON object keys are unique. A
+    manifest lists one entry per landed file, so the object stays small.
     """
     fields = [F.col("year")]
     if "timestamp" in entries.columns:
         fields.append(F.date_format("timestamp", ISO_MICROS).alias("timestamp"))
     fields += [F.col(f) for f in PATH_FIELDS if f in entries.columns]
-    pairs = F.collect_list(F.struct(F.col("sha256"), F.struct(*fields)))
-    return entries.agg(F.to_json(F.map_from_entries(F.array_sort(pairs))).alias("body"))
+    per_hash = entries.groupBy("sha256").agg(F.min(F.struct(*fields)).alias("e"))
+    pairs = F.collect_list(F.struct(F.col("sha256"), F.col("e")))
+    return per_hash.agg(F.to_json(F.map_from_entries(F.array_sort(pairs))).alias("body"))
 
 
 def read_manifest_folder(spark: SparkSession, folder: str, stage: str) -> DataFrame:
