@@ -70,7 +70,7 @@ def duplicate_completion_keys(clean: DataFrame) -> DataFrame:
 
 def unmatched_production_wells(wells: DataFrame, latest: DataFrame) -> DataFrame:
     """Well summaries whose id is in no row of the latest snapshot (null ids included)."""
-    ids = latest.select(F.col("API_num").alias("_id")).filter(F.col("_id").isNotNull())
+    ids = latest.select(F.col("API_num").alias("_id")).filter(F.col("_id").isNotNull()).distinct()
     return wells.join(ids, wells["API_num"] == ids["_id"], "left_anti").select(
         "report_year", "API_num", "well_type", "boe_prod"
     )
@@ -78,7 +78,7 @@ def unmatched_production_wells(wells: DataFrame, latest: DataFrame) -> DataFrame
 
 def orphan_completions(latest_clean: DataFrame, wells: DataFrame) -> DataFrame:
     """Latest-snapshot records matching no well of the requested years (null ids included)."""
-    ids = wells.select(F.col("API_num").alias("_id")).filter(F.col("_id").isNotNull())
+    ids = wells.select(F.col("API_num").alias("_id")).filter(F.col("_id").isNotNull()).distinct()
     return latest_clean.join(ids, latest_clean["API_num"] == ids["_id"], "left_anti").select(
         "API_num", "well_name", "well_bore_status", "first_prod_date"
     )

@@ -56,7 +56,7 @@ def clean_completions(
 def annual_well_report(
     production: DataFrame,
     completions: DataFrame,
-    years: Iterable[int] = DEFAULT_YEARS,
+    years: Iterable[int] | None = DEFAULT_YEARS,
     producing_only: bool = True,
     production_keep: Sequence[str] = PRODUCTION_KEEP,
     production_fill: Sequence[str] = PRODUCTION_FILL,
@@ -67,10 +67,18 @@ def annual_well_report(
     """Each requested year's well summary joined to the latest snapshot.
 
     Only the snapshot of the greatest requested year is cleaned and used, and
-    only the requested years of production are read. Repeated completion
-    rows of one well multiply its report rows, so the report must not be
-    summed over wells.
+    only the requested years of production are read. ``years=None`` requests
+    every year present in production; that list is a scalar subquery (one
+    row, bounded by the calendar), never collected. Repeated completion rows
+    of one well multiply its report rows, so the report must not be summed
+    over wells.
     """
+    if years is None:
+        year_col = production.agg(F.sort_array(F.collect_set("report_year"))).scalar()
+        wells = well_summary(production, production_keep, production_fill, state_prefix)
+        snapshot = completions.filter(F.col("report_year") == F.array_max(year_col))
+        latest = clean_completions(snapshot, completions_keep, completions_fill)
+        return join_completions(wells, latest, year_col, producing_only)
     year_list = sorted({int(y) for y in years})
     wells = well_summary(select_years(production, year_list), production_keep, production_fill, state_prefix)
     latest = clean_completions(latest_snapshot(completions, year_list), completions_keep, completions_fill)
@@ -81,7 +89,7 @@ def checked_annual_well_report(
     spark: SparkSession,
     production: DataFrame,
     completions: DataFrame,
-    years: Iterable[int] = DEFAULT_YEARS,
+    years: Iterable[int] | None = DEFAULT_YEARS,
     producing_only: bool = True,
     production_keep: Sequence[str] = PRODUCTION_KEEP,
     production_fill: Sequence[str] = PRODUCTION_FILL,
@@ -89,7 +97,7 @@ def checked_annual_well_report(
     completions_fill: Sequence[str] = COMPLETIONS_FILL,
 ) -> DataFrame:
     """:func:`annual_well_report` after checking the settings; fails on any broken rule."""
-    year_list = [int(y) for y in years]
+    year_list = None if years is None else [int(y) for y in years]
     check_settings(spark, production_keep, production_fill, completions_keep, completions_fill, year_list)
     return annual_well_report(
         production, completions, year_list, producing_only,

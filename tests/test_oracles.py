@@ -92,3 +92,15 @@ def test_job_matches_sql(spark, data_root, folder, case):
     digits = case[4] if len(case) > 4 else 9
     tables_dir = os.path.join(data_root, folder)
     assert_same(job(spark, tables_dir), sql, tables_dir, tables, digits)
+
+
+@pytest.mark.parametrize("producing_only", [False, True])
+def test_report_over_all_present_years(spark, data_root, producing_only):
+    from petrofold.plans import report
+    from petrofold.sources.tables import read_table
+
+    tables_dir = os.path.join(data_root, "odd")
+    production = read_table(spark, tables_dir, "production")
+    years = sorted(r[0] for r in production.select("report_year").distinct().collect())
+    got = report.annual_well_report(production, read_table(spark, tables_dir, "completions"), None, producing_only)
+    assert_same(got, R.annual_well_report_sql(years, producing_only), tables_dir, PC)
