@@ -2,9 +2,9 @@
 
 The exponential fit is ordinary least squares on ln(volume) against years,
 written as grouped sums so it runs entirely in the JVM. The hyperbolic
-(Arps) fit is nonlinear and runs per well in vectorized NumPy through
-``applyInPandas``; a well has at most one point per report year, so every
-group is small.
+(Arps) fit is nonlinear and runs in NumPy inside a vectorized UDF over
+batches of wells; a well has at most one point per report year, so each
+well's points fit in one small array.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from petrofold.functions.measures import gt
 
@@ -61,11 +62,6 @@ def exponential_decline_fit(wells: DataFrame, min_points: int = MIN_POINTS) -> D
 # Arps exponent grid searched by the hyperbolic fit (b = 0 is exponential).
 B_GRID = np.round(np.linspace(0.05, 2.0, 40), 4)
 
-HYPERBOLIC_SCHEMA = (
-    "API_num string, years_used bigint, first_year int, initial_rate double, "
-    "initial_decline double, b_factor double, rmse_log double"
-)
-
 
 def _fit_hyperbolic(t: np.ndarray, q: np.ndarray) -> tuple[float, float, float, float]:
     """Best (qi, Di, b, rmse of ln q) of q = qi / (1 + b Di t)^(1/b) over the b grid.
@@ -95,32 +91,47 @@ def _fit_hyperbolic(t: np.ndarray, q: np.ndarray) -> tuple[float, float, float,
     return best
 
 
-def _hyperbolic_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("report_year")
-    first = int(pdf["report_year"].iloc[0])
-    t = (pdf["report_year"].to_numpy(dtype=float) - first)
-    q = pdf["boe_prod"].to_numpy(dtype=float)
-    qi, di, b, rmse = _fit_hyperbolic(t, q)
-    return pd.DataFrame(
-        {
-            "API_num": [pdf["API_num"].iloc[0]],
-            "years_used": [len(pdf)],
-            "first_year": [first],
-            "initial_rate": [qi],
-            "initial_decline": [di],
-            "b_factor": [b],
-            "rmse_log": [rmse],
-        }
-    )
+_FIT_TYPE = T.StructType(
+    [
+        T.StructField("initial_rate", T.DoubleType()),
+        T.StructField("initial_decline", T.DoubleType()),
+        T.StructField("b_factor", T.DoubleType()),
+        T.StructField("rmse_log", T.DoubleType()),
+    ]
+)
+
+
+@F.pandas_udf(_FIT_TYPE)
+def _fit_series(points: pd.Series) -> pd.DataFrame:
+    # One Arrow batch holds many wells; each well's points are (year, volume) pairs.
+    out = []
+    for pts in points:
+        years = np.array([p["report_year"] for p in pts], dtype=float)
+        q = np.array([p["boe_prod"] for p in pts], dtype=float)
+        out.append(_fit_hyperbolic(years - years.min(), q))
+    return pd.DataFrame(out, columns=["initial_rate", "initial_decline", "b_factor", "rmse_log"])
 
 
 def hyperbolic_decline_fit(wells: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     """Arps hyperbolic fit per well: initial rate, initial decline and b factor.
 
-    Only wells with at least ``min_points`` fitted years are sent to Python;
-    the count is a JVM-side grouped count.
+    Each well's points (at most one per report year) are gathered into one
+    sorted array in the JVM; the fit then runs in a vectorized UDF over
+    Arrow batches of many wells, with no per-well Python call overhead.
     """
     pts = decline_points(wells)
-    counts = pts.groupBy("API_num").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_points)
-    eligible = pts.join(counts.select("API_num"), "API_num", "left_semi")
-    return eligible.groupBy("API_num").applyInPandas(_hyperbolic_group, HYPERBOLIC_SCHEMA)
+    per_well = (
+        pts.groupBy("API_num")
+        .agg(F.sort_array(F.collect_list(F.struct("report_year", "boe_prod"))).alias("_pts"))
+        .filter(F.size("_pts") >= min_points)
+    )
+    fitted = per_well.select("API_num", F.col("_pts"), _fit_series("_pts").alias("_fit"))
+    return fitted.select(
+        "API_num",
+        F.size("_pts").cast("long").alias("years_used"),
+        F.col("_pts")[0]["report_year"].alias("first_year"),
+        "_fit.initial_rate",
+        "_fit.initial_decline",
+        "_fit.b_factor",
+        "_fit.rmse_log",
+    )

@@ -34,20 +34,23 @@ def connected_operators(spark: SparkSession, edges: DataFrame, max_rounds: int =
 
     Alternates two grouped minimums until no label changes: a well takes the
     smallest label of its operators, then an operator the smallest label of
-    its wells. Rounds are bounded by the component diameter.
+    its wells. Each round's labels are checkpointed together with a changed
+    flag, so the convergence test reads the checkpoint instead of
+    recomputing the round. Rounds are bounded by the component diameter.
     """
     shared_dir(spark)
     edges = edges.checkpoint()
-    labels = edges.select("operator_num").distinct().withColumn("label", F.col("operator_num")).checkpoint()
+    labels = edges.groupBy("operator_num").agg(F.col("operator_num").alias("label"))
+    first = edges.join(labels, "operator_num").groupBy("API_num").agg(F.min("label").alias("wl"))
+    labels = edges.join(first, "API_num").groupBy("operator_num").agg(F.min("wl").alias("label")).checkpoint()
     for _ in range(max_rounds):
         well_label = edges.join(labels, "operator_num").groupBy("API_num").agg(F.min("label").alias("wl"))
         new = edges.join(well_label, "API_num").groupBy("operator_num").agg(F.min("wl").alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "operator_num").filter(
-            F.col("label") != F.col("old")
-        )
-        labels = new
-        if changed.isEmpty():
+        marked = new.join(labels.withColumnRenamed("label", "_old"), "operator_num").select(
+            "operator_num", "label", (F.col("label") != F.col("_old")).alias("_changed")
+        ).checkpoint()
+        labels = marked.select("operator_num", "label")
+        if marked.filter("_changed").isEmpty():
             return labels
     raise RuntimeError(f"operator groups did not converge in {max_rounds} rounds")
 
