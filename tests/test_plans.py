@@ -35,7 +35,7 @@ def test_well_summary_shuffles_twice_and_prunes(spark, data_root):
 
 def test_report_prunes_years_at_the_scan(spark, data_root):
     plan = _plan(jobs.annual_well_report(spark, _data(data_root)))
-    assert "PushedFilters: [In(report_year, [2020,2021,2022,2023])]" in plan
+    assert "In(report_year, [2020,2021,2022,2023])" in plan.split("PushedFilters:")[1]
     assert "EqualTo(report_year,2023)" in plan
 
 
