@@ -103,9 +103,16 @@ def finish_wells(agg: DataFrame, fill: Sequence[str] = PRODUCTION_FILL) -> DataF
     return out.withColumn("well_type", well_type())
 
 
-def current_wells(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The current well summary from a change log: the newest row per well and year."""
+def current_wells(spark: SparkSession, log_dir: str, years: DataFrame | None = None) -> DataFrame:
+    """The current well summary from a change log: the newest row per well and year.
+
+    The log is partitioned by batch and report year; with ``years`` (a frame
+    of report years) only those years' folders are read.
+    """
     log = spark.read.parquet(f"{log_dir}/wells")
+    if years is not None:
+        wanted = years.agg(F.collect_set("report_year")).scalar()
+        log = log.filter(F.array_contains(wanted, F.col("report_year")))
     cols = [c for c in WELL_SUMMARY_COLUMNS]
     latest = log.groupBy(*WELL_KEY).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
     return latest.select(*[F.col("r")[c].alias(c) for c in cols])
@@ -119,8 +126,11 @@ def current_operator_totals(spark: SparkSession, log_dir: str) -> DataFrame:
     return newest.drop("_m", "batch_id")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def _write_batch(df: DataFrame, path: str, batch_id: int, by_year: bool = False) -> None:
+    writer = df.write.mode("overwrite")
+    if by_year:
+        writer = writer.partitionBy("report_year")
+    writer.parquet(f"{path}/batch_id={batch_id}")
 
 
 def start_well_summary_stream(
@@ -140,12 +150,16 @@ def start_well_summary_stream(
     updates = well_state_updates(stream)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = finish_wells(batch)
-        _write_batch(changed, f"{log_dir}/wells", batch_id)
-        if with_operator_totals:
-            years = spark.read.parquet(f"{log_dir}/wells/batch_id={batch_id}").select("report_year").distinct()
-            wells = current_wells(spark, log_dir).join(years, "report_year", "left_semi")
-            _write_batch(operator_annual_totals(wells), f"{log_dir}/operators", batch_id)
+        # The batch is used twice (log rows, touched years); keep it once.
+        changed = finish_wells(batch).persist()
+        try:
+            _write_batch(changed, f"{log_dir}/wells", batch_id, by_year=True)
+            years = changed.select("report_year").distinct()
+            if with_operator_totals and not years.isEmpty():
+                wells = current_wells(spark, log_dir, years)
+                _write_batch(operator_annual_totals(wells), f"{log_dir}/operators", batch_id)
+        finally:
+            changed.unpersist()
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer
