@@ -591,3 +591,18 @@ def run_all_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
         run_dir(spark, "run_all_stages"),
         _now(),
     )
+
+
+# Added views.
+
+
+def restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, wells and oil equivalent moved by keeping only the latest revisions."""
+    production = _production(spark, tables_dir)
+    latest = revisions.latest_revisions(production).drop("API_num")
+    return analytics.restatement_impact(report.well_summary(production), report.well_summary(latest))
+
+
+def operator_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, operator count, top-five share and Herfindahl index of oil equivalent."""
+    return analytics.operator_concentration(_wells(spark, tables_dir))

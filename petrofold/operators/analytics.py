@@ -6,7 +6,7 @@ shuffle, so a dominant operator or county is pre-aggregated on every mapper.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petrofold.functions.measures import INACTIVE, ieee_divide
@@ -130,3 +130,69 @@ def report_fanout_wells(report: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.max("boe_prod").alias("boe_prod"))
         .filter(F.col("copies") >= 2)
     )
+
+
+# Relative difference below which two oil-equivalent totals count as equal;
+# sums of the same rows in another order differ in the last bits.
+SAME_VOLUME_TOLERANCE = 1e-9
+
+
+def _same_volume(a, b):
+    close = F.abs(a - b) <= F.lit(SAME_VOLUME_TOLERANCE) * F.greatest(F.abs(a), F.abs(b))
+    same = (a.isNull() & b.isNull()) | (F.isnan(a) & F.isnan(b)) | (a == b) | close
+    return F.coalesce(same, F.lit(False))
+
+
+def restatement_impact(wells_all: DataFrame, wells_latest: DataFrame) -> DataFrame:
+    """Per report year, how much restated rows move the well totals.
+
+    Compares well summaries built from all rows with those built from the
+    latest revision of each row: wells whose oil equivalent differs by more
+    than a relative 1e-9 (or that exist on one side only), and the summed oil
+    equivalent of each side. Both sides are unique per well and year, so the
+    full join has no hot key.
+    """
+    a = wells_all.select("report_year", F.col("API_num").alias("_k"), F.col("boe_prod").alias("boe_all"))
+    b = wells_latest.select(
+        F.col("report_year").alias("_y"), F.col("API_num").alias("_k2"), F.col("boe_prod").alias("boe_latest")
+    )
+    cond = (a["report_year"] == b["_y"]) & a["_k"].eqNullSafe(b["_k2"])
+    j = a.join(b, cond, "full").select(
+        F.coalesce("report_year", "_y").alias("report_year"),
+        "boe_all",
+        "boe_latest",
+        (~_same_volume(F.col("boe_all"), F.col("boe_latest"))).alias("_changed"),
+    )
+    return j.groupBy("report_year").agg(
+        F.count(F.when(F.col("_changed"), 1)).alias("wells_changed"),
+        _sum0("boe_all"),
+        _sum0("boe_latest"),
+    ).withColumn("boe_difference", F.col("boe_latest") - F.col("boe_all"))
+
+
+def operator_concentration(wells: DataFrame, top: int = 5) -> DataFrame:
+    """Market concentration of oil-equivalent volume among operators per year.
+
+    Over operators with positive finite totals: operators, total_boe,
+    top_share (share of the ``top`` largest) and hhi, the Herfindahl-Hirschman
+    index (sum of squared percentage shares, 0 to 10,000).
+    """
+    finite = (F.col("boe_prod") > 0) & ~F.isnan("boe_prod") & (F.col("boe_prod") != float("inf"))
+    ops = (
+        wells.filter(F.col("operator_num").isNotNull())
+        .groupBy("report_year", "operator_num")
+        .agg(F.sum("boe_prod").alias("boe_prod"))
+        .filter(finite)
+    )
+    w = Window.partitionBy("report_year").orderBy(F.col("boe_prod").desc(), F.col("operator_num"))
+    ranked = ops.withColumn("_r", F.row_number().over(w))
+    totals = ops.groupBy("report_year").agg(
+        F.count(F.lit(1)).alias("operators"), F.sum("boe_prod").alias("total_boe")
+    )
+    topsum = ranked.filter(F.col("_r") <= top).groupBy("report_year").agg(F.sum("boe_prod").alias("_top"))
+    squares = ops.join(totals, "report_year").groupBy("report_year").agg(
+        F.sum(F.pow(F.col("boe_prod") / F.col("total_boe") * 100, 2)).alias("hhi")
+    )
+    return totals.join(topsum, "report_year").join(squares, "report_year").select(
+        "report_year", "operators", "total_boe", (F.col("_top") / F.col("total_boe")).alias("top_share"), "hhi"
+    )

@@ -8,12 +8,14 @@ a difference.
 
 from __future__ import annotations
 
+from petrofold.operators.quality_sql import LATEST_REVISION_UPSERT_SQL
 from petrofold.plans.report_sql import (
     CLEAN_COMPLETIONS_SQL,
     FORMATION_ROWS_SQL,
     WELL_SUMMARY_SQL,
     annual_well_report_sql,
     ieee_div,
+    well_summary_sql,
 )
 
 _WS = f"WITH ws AS ({WELL_SUMMARY_SQL})"
@@ -164,3 +166,35 @@ SELECT f.API_num, f.n AS years_used, f.first_year,
        -regr_slope(p.y, p.report_year - f.first_year) AS decline
 FROM f JOIN p USING (API_num) GROUP BY f.API_num, f.n, f.first_year
 """
+
+_PRODUCTION_COLS = (
+    "report_year, api_county_code, api_seq_num, sidetrack_num, formation, name, operator_num, Prod_days, "
+    + _MEASURES
+    + ", revised_at"
+)
+
+RESTATEMENT_IMPACT_SQL = f"""
+WITH a AS ({WELL_SUMMARY_SQL}),
+b AS ({well_summary_sql(f"(SELECT {_PRODUCTION_COLS} FROM ({LATEST_REVISION_UPSERT_SQL}))")}),
+j AS (SELECT coalesce(a.report_year, b.report_year) AS report_year, a.boe_prod AS boe_all, b.boe_prod AS boe_latest
+      FROM a FULL OUTER JOIN b ON a.report_year = b.report_year AND a.API_num IS NOT DISTINCT FROM b.API_num)
+SELECT report_year,
+       count(*) FILTER (WHERE NOT coalesce((boe_all IS NULL AND boe_latest IS NULL)
+            OR (isnan(boe_all) AND isnan(boe_latest)) OR boe_all = boe_latest
+            OR abs(boe_all - boe_latest) <= 1e-9 * greatest(abs(boe_all), abs(boe_latest)), false)) AS wells_changed,
+       coalesce(sum(boe_all), 0.0) AS boe_all, coalesce(sum(boe_latest), 0.0) AS boe_latest,
+       coalesce(sum(boe_latest), 0.0) - coalesce(sum(boe_all), 0.0) AS boe_difference
+FROM j GROUP BY report_year
+"""
+
+OPERATOR_CONCENTRATION_SQL = f"""{_WS},
+ops AS (SELECT report_year, operator_num, sum(boe_prod) AS boe_prod FROM ws
+        WHERE operator_num IS NOT NULL GROUP BY 1, 2),
+pos AS (SELECT * FROM ops WHERE boe_prod > 0 AND NOT isnan(boe_prod) AND NOT isinf(boe_prod)),
+tot AS (SELECT report_year, count(*) AS operators, sum(boe_prod) AS total_boe FROM pos GROUP BY 1),
+rk AS (SELECT *, row_number() OVER (PARTITION BY report_year ORDER BY boe_prod DESC, operator_num) AS r FROM pos)
+SELECT t.report_year, t.operators, t.total_boe,
+       (SELECT sum(boe_prod) FROM rk WHERE rk.report_year = t.report_year AND r <= 5) / t.total_boe AS top_share,
+       (SELECT sum(pow(p.boe_prod / t.total_boe * 100, 2)) FROM pos p WHERE p.report_year = t.report_year) AS hhi
+FROM tot t
+"""

@@ -32,11 +32,12 @@ _M = [
     "oil_adjustment", "oil_gravity", "oil_sales", "gas_prod", "oil_prod", "water_prod",
 ]
 
-# Formation rows: keyed, projected, de-duplicated, zero-filled, with rates.
-FORMATION_ROWS_SQL = f"""
+def formation_rows_sql(source: str = "production") -> str:
+    """Keyed, projected, de-duplicated, zero-filled rows with rates, from ``source``."""
+    return f"""
 WITH keyed AS (
   SELECT report_year, name, operator_num, {API_NUM_SQL} AS API_num, Prod_days, {", ".join(_M)}
-  FROM production
+  FROM {source}
 ), dedup AS (SELECT DISTINCT * FROM keyed),
 filled AS (
   SELECT report_year, name, operator_num, API_num, Prod_days,
@@ -46,9 +47,14 @@ filled AS (
 SELECT *, {ieee_div("boe_prod", "Prod_days")} AS BOEd FROM boe
 """
 
-# One row per well and report year.
-WELL_SUMMARY_SQL = f"""
-WITH rows AS ({FORMATION_ROWS_SQL}),
+
+FORMATION_ROWS_SQL = formation_rows_sql()
+
+
+def well_summary_sql(source: str = "production") -> str:
+    """One row per well and report year, from ``source``."""
+    return f"""
+WITH rows AS ({formation_rows_sql(source)}),
 agg AS (
   SELECT report_year, API_num,
          {", ".join(f"coalesce(sum({m}), 0.0) AS {m}" for m in _M + ["boe_prod", "BOEd"])},
@@ -67,6 +73,9 @@ SELECT report_year, API_num, {", ".join(_M)}, boe_prod, BOEd, name, operator_num
 FROM ratio
 """
 
+
+WELL_SUMMARY_SQL = well_summary_sql()
+
 _COMPLETIONS_COLS = (
     "facility_name, facility_num, well_name, API_num, well_bore_status, county, lat, long, first_prod_date"
 )

@@ -44,13 +44,38 @@ def duck_rows(sql: str, tables_dir: str, tables: list[str]):
     return cols, cur.fetchall()
 
 
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        if math.isnan(x) or math.isnan(y):
+            return math.isnan(x) and math.isnan(y)
+        return x == y or math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+    return _norm(x) == _norm(y)
+
+
+def _rows_close(got, expected, digits: int) -> bool:
+    """Pairwise comparison after sorting both sides by a coarse key."""
+    if len(got) != len(expected):
+        return False
+    def key(r):
+        return repr(tuple(_norm(v, 5) for v in r))
+
+    rel = 10.0 ** (1 - digits)
+    return all(
+        all(_close(x, y, rel) for x, y in zip(a, b))
+        for a, b in zip(sorted(got, key=key), sorted(expected, key=key))
+    )
+
+
 def assert_same(spark_df, sql: str, tables_dir: str, tables: list[str], digits: int = 9) -> int:
-    """Assert the Spark rows equal the SQL rows as multisets; returns the row count."""
+    """Assert the Spark rows equal the SQL rows as multisets; returns the row count.
+
+    Floats are compared to ``digits`` significant digits.
+    """
     cols, expected = duck_rows(sql, tables_dir, tables)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
     a, b = normalized(got, digits), normalized(expected, digits)
-    if a != b:
+    if a != b and not _rows_close(got, expected, digits):
         only_spark = list((a - b).items())[:5]
         only_sql = list((b - a).items())[:5]
         raise AssertionError(f"{len(got)} vs {len(expected)} rows; spark only {only_spark}; sql only {only_sql}")

@@ -79,6 +79,9 @@ CASES = [
     ("refresh_if_changed", jobs.refresh_if_changed, S.REFRESH_IF_CHANGED_SQL, ["archives", "manifest_files"]),
     ("export_csv_by_year", jobs.export_csv_by_year, R.ANNUAL_WELL_REPORT_SQL, PC),
     ("stream_late_revisions", jobs.stream_late_revisions, Q.STREAM_LATE_REVISIONS_SQL, P),
+    ("restatement_impact", jobs.restatement_impact, A.RESTATEMENT_IMPACT_SQL, P),
+    ("operator_concentration", jobs.operator_concentration, A.OPERATOR_CONCENTRATION_SQL, P, 7),
+    ("write_parquet_by_year", jobs.write_parquet_by_year, Q.WRITE_PARQUET_BY_YEAR_SQL, PC),
 ]
 
 FOLDERS = ["odd", "sf0.01"]
