@@ -522,6 +522,7 @@ def stream_late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.read_batches(
         spark, f"{out}/alerts",
         "report_year int, API_num string, formation string, revised_at timestamp_ntz, lateness_days bigint",
+        drop_replays=False,
     )
 
 

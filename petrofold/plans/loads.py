@@ -29,7 +29,7 @@ def load_with_quarantine(production: DataFrame, root: str, run_time: datetime.da
     """
     stamp = stamp_of(run_time)
     quarantine = f"{root.rstrip('/')}/quarantine/version={stamp}"
-    production_row_quarantine(production).write.mode("overwrite").parquet(quarantine)
+    production_row_quarantine(production).write.mode("errorifexists").parquet(quarantine)
     clean = cast_to_schema(production.filter(F.size(quarantine_reasons()) == 0), PRODUCTION_SCHEMA)
     entries = table_year_hashes(clean, clean.columns)
     target = publish_version(root, stamp, clean, entries, partition_by=["report_year"])

@@ -116,16 +116,25 @@ def incremental_well_summary(production: DataFrame, since) -> DataFrame:
     return well_summary(production.join(years, "report_year", "left_semi"))
 
 
-def refresh_stored_summary(production: DataFrame, store_path: str, since) -> None:
-    """Replace the stored summary partitions of affected years; other years stay.
+def refresh_stored_summary(production: DataFrame, store_path: str, since, version: str) -> None:
+    """Add a new version of the stored summary for the affected years only.
 
-    The store is partitioned by ``report_year``; dynamic partition overwrite
-    rewrites only the years present in the new rows.
+    The store is partitioned by ``report_year`` and ``version``; the current
+    rows of a year are those of its greatest version (see
+    :func:`read_stored_summary`), so other years are neither read nor
+    rewritten, and nothing is deleted.
     """
     (
         incremental_well_summary(production, since)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_year")
+        .withColumn("version", F.lit(version))
+        .write.mode("append")
+        .partitionBy("report_year", "version")
         .parquet(store_path)
     )
+
+
+def read_stored_summary(spark: SparkSession, store_path: str) -> DataFrame:
+    """The current stored summary: per report year, the rows of its newest version."""
+    stored = spark.read.parquet(store_path)
+    newest = stored.groupBy("report_year").agg(F.max("version").alias("version"))
+    return stored.join(newest, ["report_year", "version"], "left_semi").drop("version")

@@ -3,8 +3,9 @@
 Every job checkpoints to a folder the caller names (under the shared
 checkpoint directory on a cluster), so a restarted query resumes from its
 last committed batch: nothing is lost and nothing counted twice. Sinks are
-written per batch id with overwrite, which makes a replayed batch
-idempotent.
+appended under a batch id; a batch replayed after a failure writes the same
+rows again and readers drop those exact repeats, so nothing is ever
+overwritten or deleted.
 
 Well summaries are kept in a change log: each micro-batch writes the well
 rows whose aggregate changed (update mode) under ``batch_id=<n>``. The
@@ -109,7 +110,7 @@ def current_wells(spark: SparkSession, log_dir: str, years: DataFrame | None = N
     The log is partitioned by batch and report year; with ``years`` (a frame
     of report years) only those years' folders are read.
     """
-    log = spark.read.parquet(f"{log_dir}/wells")
+    log = spark.read.parquet(f"{log_dir}/wells").distinct()
     if years is not None:
         wanted = years.agg(F.collect_set("report_year")).scalar()
         log = log.filter(F.array_contains(wanted, F.col("report_year")))
@@ -120,17 +121,17 @@ def current_wells(spark: SparkSession, log_dir: str, years: DataFrame | None = N
 
 def current_operator_totals(spark: SparkSession, log_dir: str) -> DataFrame:
     """Per report year, the operator totals of the newest batch that rewrote that year."""
-    log = spark.read.parquet(f"{log_dir}/operators")
+    log = spark.read.parquet(f"{log_dir}/operators").distinct()
     w = Window.partitionBy("report_year")
     newest = log.withColumn("_m", F.max("batch_id").over(w)).filter(F.col("batch_id") == F.col("_m"))
     return newest.drop("_m", "batch_id")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, by_year: bool = False) -> None:
-    writer = df.write.mode("overwrite")
-    if by_year:
-        writer = writer.partitionBy("report_year")
-    writer.parquet(f"{path}/batch_id={batch_id}")
+    # Appends only: a replayed batch writes identical rows again under the
+    # same batch id, and readers drop such repeats.
+    parts = ["batch_id", "report_year"] if by_year else ["batch_id"]
+    df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(*parts).parquet(path)
 
 
 def start_well_summary_stream(
@@ -199,10 +200,16 @@ def start_archive_intake(stream: DataFrame, out_dir: str, checkpoint: str) -> St
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a per-batch sink; an empty stream gives an empty frame."""
+def read_batches(spark: SparkSession, path: str, schema: str, drop_replays: bool = True) -> DataFrame:
+    """Read a sink; an empty stream gives an empty frame.
+
+    With ``drop_replays`` exact repeats (a batch replayed after a failure)
+    are dropped; sinks whose rows may repeat legitimately rely on Spark's
+    file sink log instead.
+    """
     try:
-        return spark.read.parquet(path).drop("batch_id")
+        df = spark.read.parquet(path)
+        return df.drop("batch_id").distinct() if drop_replays else df
     except AnalysisException:
         return spark.createDataFrame([], schema)
 

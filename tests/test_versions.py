@@ -7,6 +7,8 @@ import io
 import os
 import zipfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from petrofold.plans import report, stages, versions
@@ -53,22 +55,26 @@ def test_version_without_manifest_is_absent(spark, scratch_dir):
     data.write.parquet(versions.data_dir(root, "20240101-000000"))
     assert versions.committed_versions(spark, root) == []
     entries = spark.createDataFrame([("a" * 64, 2024)], "sha256 string, year int")
-    versions.publish_version(root, "20240101-000000", data, entries)
+    versions.publish_version(root, "20240102-000000", data, entries)
     versions.publish_version(root, "20240201-000000", data, entries)
-    assert versions.committed_versions(spark, root) == ["20240101-000000", "20240201-000000"]
-    assert spark.read.parquet(versions.data_dir(root, "20240101-000000")).count() == 3
+    assert versions.committed_versions(spark, root) == ["20240102-000000", "20240201-000000"]
+    assert versions.latest_version(spark, root) == "20240201-000000"
+    assert spark.read.parquet(versions.data_dir(root, "20240102-000000")).count() == 3
+    with pytest.raises(Exception):
+        versions.publish_version(root, "20240201-000000", data, entries)
 
 
 def test_refresh_stored_summary_replaces_affected_years(spark, data_root, scratch_dir):
     production = read_table(spark, os.path.join(data_root, "odd"), "production")
     store = os.path.join(scratch_dir, "summary")
     full = report.well_summary(production)
-    full.write.partitionBy("report_year").parquet(store)
+    full.withColumn("version", F.lit("20240101-000000")).write.partitionBy("report_year", "version").parquet(store)
     since = datetime.datetime(2026, 1, 1)
     affected = {r[0] for r in report.affected_years(production, since).collect()}
     marker = production.withColumn("oil_prod", F.col("oil_prod") + 1)
-    report.refresh_stored_summary(marker, store, since)
-    stored = spark.read.parquet(store)
+    report.refresh_stored_summary(marker, store, since, "20240201-000000")
+    stored = report.read_stored_summary(spark, store)
+    assert stored.count() == full.count()
     before = {r.report_year: r.c for r in full.groupBy("report_year").agg(F.sum("oil_prod").alias("c")).collect()}
     after = {r.report_year: r.c for r in stored.groupBy("report_year").agg(F.sum("oil_prod").alias("c")).collect()}
     assert affected and set(after) == set(before)
