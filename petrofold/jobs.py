@@ -39,7 +39,7 @@ from petrofold.sources import csv_export, manifests, store
 from petrofold.sources.tables import read_table
 from petrofold.streaming import production as streams
 
-LATEST_SINCE = datetime.datetime(2026, 1, 1)
+REVISED_SINCE = datetime.datetime(2026, 1, 1)
 GRID_YEAR = 2023
 
 
@@ -393,7 +393,7 @@ def operator_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_well_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well summaries of the years that received rows revised after the cut-off."""
     production = _production(spark, tables_dir)
-    return report.incremental_well_summary(production, LATEST_SINCE)
+    return report.incremental_well_summary(production, REVISED_SINCE)
 
 
 # Files, manifests and versions.
