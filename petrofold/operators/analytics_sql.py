@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the well-level views built on well summaries.
+"""SQL (DuckDB dialect) for the well-level views built on well summaries.
 
 Each statement restates one view over the raw ``production`` and
 ``completions`` tables, independently of the DataFrame code: trends use

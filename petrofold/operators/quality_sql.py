@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for cleaning, quality and revision views.
+"""SQL (DuckDB dialect) for cleaning, quality and revision views.
 
 Independent restatements over the raw tables, compared with the DataFrame
 code by the tests.

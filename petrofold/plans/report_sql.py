@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the report queries return.
+"""SQL (DuckDB dialect) stating what the report queries return.
 
 These statements are independent restatements of the report rules over the
 raw ``production`` and ``completions`` tables; the tests compare the Spark

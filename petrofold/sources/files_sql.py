@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for landed files and stage manifests.
+"""SQL (DuckDB dialect) for landed files and stage manifests.
 
 Zip contents have no SQL form; these cover listing, hashing, pending
 archives and the manifest views, parsed with DuckDB's JSON functions.
