@@ -15,6 +15,7 @@ No watermark is set: a row arriving years late still updates its year.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -104,21 +105,52 @@ def finish_wells(agg: DataFrame, fill: Sequence[str] = PRODUCTION_FILL) -> DataF
     return out.withColumn("well_type", well_type())
 
 
+def _committed_snapshot(spark: SparkSession, log_dir: str) -> tuple[int, str] | None:
+    """(batch id covered, folder) of the newest committed well-log snapshot, or None."""
+    try:
+        marks = spark.read.text(f"{log_dir}/snapshot_marks")
+    except AnalysisException:
+        return None
+    row = marks.orderBy(F.col("upto").desc()).select("upto", "value").first()
+    return None if row is None else (int(row.upto), row.value)
+
+
 def current_wells(spark: SparkSession, log_dir: str, years: DataFrame | None = None) -> DataFrame:
     """The current well summary from a change log: the newest row per well and year.
 
-    The log is partitioned by batch and report year; with ``years`` (a frame
-    of report years) only those years' folders are read.
+    The log is partitioned by batch and report year. When a compacted
+    snapshot exists, only it and the batches after it are read. With
+    ``years`` (a frame of report years) only those years' folders are read.
     """
-    log = spark.read.parquet(f"{log_dir}/wells").distinct()
+    cols = list(WELL_SUMMARY_COLUMNS)
+    snapshot = _committed_snapshot(spark, log_dir)
+    log = spark.read.parquet(f"{log_dir}/wells")
+    if snapshot is not None:
+        upto, folder = snapshot
+        snap = spark.read.parquet(folder).withColumn("batch_id", F.lit(upto))
+        log = log.filter(F.col("batch_id") > upto).unionByName(snap.select(*log.columns))
+    log = log.distinct()
     if years is not None:
         wanted = years.agg(F.collect_set("report_year")).scalar()
         log = log.filter(F.array_contains(wanted, F.col("report_year")))
-    cols = [c for c in WELL_SUMMARY_COLUMNS]
     latest = log.groupBy(*WELL_KEY).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
     return latest.select(*[F.col("r")[c].alias(c) for c in cols])
 
 
+def compact_wells(spark: SparkSession, log_dir: str, upto: int) -> None:
+    """Write the current wells as a snapshot covering batches up to ``upto``.
+
+    Each attempt writes its own folder, and the snapshot counts only once
+    its mark (naming that folder) is written, after the data; an interrupted
+    compaction is ignored and readers keep using the log.
+    """
+    folder = f"{log_dir}/snapshots/{upto}-{uuid.uuid4().hex}"
+    current_wells(spark, log_dir).write.mode("errorifexists").partitionBy("report_year").parquet(folder)
+    spark.createDataFrame([(folder,)], "value string").write.mode("append").text(
+        f"{log_dir}/snapshot_marks/upto={upto}"
+    )
+
+
 def current_operator_totals(spark: SparkSession, log_dir: str) -> DataFrame:
     """Per report year, the operator totals of the newest batch that rewrote that year."""
     log = spark.read.parquet(f"{log_dir}/operators").distinct()
@@ -141,12 +173,15 @@ def start_well_summary_stream(
     checkpoint: str,
     with_operator_totals: bool = False,
     available_now: bool = True,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Start the streaming well summary, logging changed wells per batch.
 
     With ``with_operator_totals`` each batch also rewrites the operator
     totals of the years it touched, recomputed from the current wells of
-    those years.
+    those years. Every ``compact_every`` batches the log is compacted into a
+    snapshot, so reads cost the snapshot plus recent batches, not the whole
+    history.
     """
     updates = well_state_updates(stream)
 
@@ -159,6 +194,10 @@ def start_well_summary_stream(
             if with_operator_totals and not years.isEmpty():
                 wells = current_wells(spark, log_dir, years)
                 _write_batch(operator_annual_totals(wells), f"{log_dir}/operators", batch_id)
+            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+                done = _committed_snapshot(spark, log_dir)
+                if done is None or done[0] != batch_id:
+                    compact_wells(spark, log_dir, batch_id)
         finally:
             changed.unpersist()
 
@@ -215,6 +254,7 @@ def read_batches(spark: SparkSession, path: str, schema: str, drop_replays: bool
 
 
 __all__ = [
+    "compact_wells",
     "current_operator_totals",
     "current_wells",
     "read_batches",

@@ -37,7 +37,7 @@ def test_restart_with_late_files(spark, data_root, scratch_dir):
 
     def run():
         stream = streams.read_production_stream(spark, landing + "/*", max_files_per_trigger=2)
-        q = streams.start_well_summary_stream(spark, stream, out, ckpt, with_operator_totals=True)
+        q = streams.start_well_summary_stream(spark, stream, out, ckpt, with_operator_totals=True, compact_every=2)
         q.awaitTermination()
 
     run()
@@ -49,6 +49,7 @@ def test_restart_with_late_files(spark, data_root, scratch_dir):
     wells = report.well_summary(production)
     assert _rows(streams.current_wells(spark, out)) == _rows(wells)
     assert _rows(streams.current_operator_totals(spark, out)) == _rows(operator_annual_totals(wells))
+    assert os.path.isdir(os.path.join(out, "snapshot_marks"))
 
 
 def test_stream_operator_totals_and_alerts(spark, data_root):
