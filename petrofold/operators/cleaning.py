@@ -27,8 +27,8 @@ def keep_columns(
     Projecting right after the scan lets Parquet read only the columns the
     report needs.
     """
-    keyed = with_api_number(production, state_prefix) if "API_num" in keep else production
-    return keyed.select("report_year", *keep)
+    cols = [api_number(state_prefix=state_prefix).alias(c) if c == "API_num" else F.col(c) for c in keep]
+    return production.select("report_year", *cols)
 
 
 def typed_zero(data_type: T.DataType) -> Column:

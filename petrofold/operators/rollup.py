@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from petrofold.columns import PRODUCTION_FILL, PRODUCTION_KEEP
 from petrofold.functions.ids import STATE_PREFIX
 from petrofold.functions.measures import boe, boe_per_day, gas_oil_ratio, well_type
-from petrofold.operators.cleaning import dedup_rows, fill_null_zero, keep_columns
+from petrofold.operators.cleaning import dedup_rows, keep_columns, typed_zero
 
 WELL_KEY = ("report_year", "API_num")
 
@@ -32,11 +32,22 @@ def formation_rows(
 
     Adds ``boe_prod`` (oil plus gas over six) and ``BOEd`` (that over
     ``Prod_days``, IEEE division) to each formation row. The order matters:
-    repeats are dropped after projecting and before filling.
+    repeats are dropped after projecting and before filling. Filling and the
+    rates are one projection, so the plan stays short.
     """
-    rows = fill_null_zero(dedup_rows(keep_columns(production, keep, state_prefix)), fill)
-    rows = rows.withColumn("boe_prod", boe("oil_prod", "gas_prod"))
-    return rows.withColumn("BOEd", boe_per_day("boe_prod", "Prod_days"))
+    deduped = dedup_rows(keep_columns(production, keep, state_prefix))
+    types = dict((f.name, f.dataType) for f in deduped.schema.fields)
+    missing = [c for c in fill if c not in types]
+    if missing:
+        raise ValueError(f"fill columns not in the frame: {missing}")
+    filled = {c: F.coalesce(F.col(c), typed_zero(types[c])) for c in fill}
+
+    def value(c: str):
+        return filled.get(c, F.col(c))
+
+    row_boe = boe(value("oil_prod"), value("gas_prod"))
+    cols = [value(c).alias(c) if c in filled else F.col(c) for c in deduped.columns]
+    return deduped.select(*cols, row_boe.alias("boe_prod"), boe_per_day(row_boe, F.col("Prod_days")).alias("BOEd"))
 
 
 def _sum0(c: str) -> Column:
@@ -92,7 +103,8 @@ def summarize_wells(rows: DataFrame, fill: Sequence[str] = PRODUCTION_FILL) -> D
         _operator_pick().alias("_op"),
         F.max("Prod_days").alias("Prod_days"),
     )
-    out = agg.select(
+    gor = gas_oil_ratio("gas_prod", "oil_prod")
+    return agg.select(
         *WELL_KEY,
         *fill,
         "boe_prod",
@@ -100,6 +112,6 @@ def summarize_wells(rows: DataFrame, fill: Sequence[str] = PRODUCTION_FILL) -> D
         F.col("_op.name").alias("name"),
         F.col("_op.operator_num").alias("operator_num"),
         "Prod_days",
-        gas_oil_ratio("gas_prod", "oil_prod").alias("GOR"),
+        gor.alias("GOR"),
+        well_type("boe_prod", "oil_prod", "gas_prod", gor).alias("well_type"),
     )
-    return out.withColumn("well_type", well_type("boe_prod", "oil_prod", "gas_prod", "GOR"))
