@@ -83,3 +83,28 @@ def test_refresh_stored_summary_replaces_affected_years(spark, data_root, scratc
             assert after[y] != before[y]
         else:
             assert after[y] == before[y]
+
+
+def test_all_stages_run_once(spark, data_root, scratch_dir):
+    d = os.path.join(data_root, "odd")
+    production, completions = read_table(spark, d, "production"), read_table(spark, d, "completions")
+    archives = read_table(spark, d, "archives")
+    extracted = read_table(spark, d, "extracted_files")
+    reader = stages.tables_for_years({"production": production, "completions": completions})
+    none = spark.createDataFrame([], "path string, stage string, written_at timestamp_ntz, body string")
+    t = datetime.datetime(2024, 3, 1)
+    first = {r.stage: r.rows for r in
+             stages.run_all_stages(spark, archives, extracted, none, reader, scratch_dir, t).collect()}
+    years = {r.year for r in stages.database_inventory(archives).collect()}
+    expected_rows = production.filter(F.col("report_year").isin(sorted(years))).count() + completions.filter(
+        F.col("report_year").isin(sorted(years))).count()
+    assert first["parquet"] == expected_rows and first["archive"] > 0
+    # The second run sees the manifests the first one committed and does nothing.
+    known = (
+        stages.landing_manifests(spark, os.path.join(scratch_dir, "landing"))
+        .unionByName(stages.stage_manifests_of(spark, os.path.join(scratch_dir, "parquet"), "parquet"))
+        .unionByName(stages.stage_manifests_of(spark, os.path.join(scratch_dir, "export"), "export"))
+    )
+    second = {r.stage: r.rows for r in stages.run_all_stages(
+        spark, archives, extracted, known, reader, scratch_dir, t + datetime.timedelta(days=1)).collect()}
+    assert second == {"archive": 0, "parquet": 0, "export": 0}
