@@ -73,7 +73,7 @@ def well_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def annual_well_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default yearly report (2020-2023, producing wells only), settings checked."""
-    return report.checked_annual_well_report(spark, _production(spark, tables_dir), _completions(spark, tables_dir))
+    return report.checked_annual_well_report(_production(spark, tables_dir), _completions(spark, tables_dir))
 
 
 def clean_completions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,7 +86,6 @@ def annual_well_report(
 
 
 def checked_annual_well_report(
-    spark: SparkSession,
     production: DataFrame,
     completions: DataFrame,
     years: Iterable[int] | None = DEFAULT_YEARS,
@@ -98,7 +97,7 @@ def checked_annual_well_report(
 ) -> DataFrame:
     """:func:`annual_well_report` after checking the settings; fails on any broken rule."""
     year_list = None if years is None else [int(y) for y in years]
-    check_settings(spark, production_keep, production_fill, completions_keep, completions_fill, year_list)
+    check_settings(production_keep, production_fill, completions_keep, completions_fill, year_list)
     return annual_well_report(
         production, completions, year_list, producing_only,
         production_keep, production_fill, completions_keep, completions_fill,

@@ -44,13 +44,28 @@ def test_top_wells_limit_before_shuffle(spark, data_root):
     assert plan.count("WindowGroupLimit") >= 2
 
 
-def test_check_settings(spark):
-    check_settings(spark)
+def test_check_settings():
+    check_settings()
     with pytest.raises(ValueError, match="days_filled"):
-        check_settings(spark, production_fill=["oil_prod", "gas_prod", "Prod_days"])
+        check_settings(production_fill=["oil_prod", "gas_prod", "Prod_days"])
     with pytest.raises(ValueError, match="no_key"):
-        check_settings(spark, completions_keep=["api_num", "well_name"], completions_fill=[])
+        check_settings(completions_keep=["api_num", "well_name"], completions_fill=[])
     with pytest.raises(ValueError, match="bad_year"):
-        check_settings(spark, years=[1998])
+        check_settings(years=[1998])
     with pytest.raises(ValueError, match="no_years"):
-        check_settings(spark, years=[])
+        check_settings(years=[])
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_python_rules_equal_spark_rules(spark, data_root, folder):
+    from petrofold.operators.settings import broken_rules, validate_settings
+    from petrofold.sources.tables import read_table
+
+    table = read_table(spark, os.path.join(data_root, folder), "transform_settings")
+    spark_rules = {(r.setting_id, r.rule) for r in validate_settings(table).collect()}
+    python_rules = {
+        (r.setting_id, rule)
+        for r in table.collect()
+        for rule in broken_rules(r.production_keep, r.production_fill, r.completions_keep, r.completions_fill, r.years)
+    }
+    assert spark_rules == python_rules and spark_rules
