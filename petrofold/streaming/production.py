@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from petrofold.columns import PRODUCTION_FILL, PRODUCTION_KEEP, PRODUCTION_SCHEMA, WELL_SUMMARY_COLUMNS
@@ -73,8 +74,17 @@ def well_state_updates(
     so no row is ever dropped as late); the aggregation state holds one row
     per well and year.
     """
-    projected = keep_columns(stream, keep, state_prefix).dropDuplicates()
-    rows = fill_null_zero(projected, fill)
+    projected = keep_columns(stream, keep, state_prefix)
+    # Streaming de-duplication compares raw bytes, unlike batch distinct:
+    # make -0.0 equal 0.0 and every NaN one NaN first.
+    floats = {f.name for f in projected.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    normal = [
+        F.when(F.isnan(c), F.lit(float("nan"))).when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c)
+        if c in floats
+        else F.col(c)
+        for c in projected.columns
+    ]
+    rows = fill_null_zero(projected.select(*normal).dropDuplicates(), fill)
     rows = rows.withColumn("boe_prod", boe()).withColumn("BOEd", boe_per_day())
     return rows.groupBy(*WELL_KEY).agg(
         *[_sum0(c) for c in (*fill, "boe_prod", "BOEd")],

@@ -63,3 +63,18 @@ def test_stream_archive_intake_equals_unpack(spark, data_root):
     got = jobs.stream_archive_intake(spark, d)
     expected = arch.unpack_archives(read_table(spark, d, "archives"), with_content=False)
     assert _rows(got.select(*expected.columns)) == _rows(expected)
+
+
+def test_stream_treats_signed_zero_like_batch(spark, scratch_dir):
+    from petrofold.columns import PRODUCTION_SCHEMA
+
+    # Two rows differing only in the sign of a zero volume are one row to batch distinct.
+    base = [2023, "1", "2", "0", "A", "OP", 1, 10] + [None] * 8 + [60.0]
+    rows = [tuple(base + [0.0, None, None]), tuple(base + [-0.0, None, None])]
+    df = spark.createDataFrame(rows, PRODUCTION_SCHEMA)
+    landing = os.path.join(scratch_dir, "land")
+    df.write.parquet(landing)
+    out = os.path.join(scratch_dir, "out")
+    stream = streams.read_production_stream(spark, landing)
+    streams.start_well_summary_stream(spark, stream, out, os.path.join(scratch_dir, "ck")).awaitTermination()
+    assert _rows(streams.current_wells(spark, out)) == _rows(report.well_summary(df))
