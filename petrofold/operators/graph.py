@@ -1,11 +1,17 @@
 """Operator groups: connected components of operators linked through wells.
 
 Two operators are linked when one well was picked for one of them in some
-year and for the other in another year. Components are found by min-label
-propagation over the bipartite well-operator graph, entirely with grouped
-aggregations and joins; a well's operators are never expanded into pairs.
-Each round's labels are checkpointed to the session's checkpoint folder so
-the plan does not grow with the number of rounds.
+year and for the other in another year. Each well contributes a star, not a
+clique: every operator of the well is linked to the well's smallest
+operator, so a well with many operators never expands into all pairs.
+
+Components are found with the alternating large-star / small-star
+algorithm (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii,
+"Connected Components in MapReduce and Beyond", 2014). Each step is one
+grouped aggregation and one join over the edge list; the number of rounds
+grows with the logarithm of the component size, not with the length of the
+longest chain of transfers. Each round's edges are checkpointed to the
+session's checkpoint folder so the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -15,9 +21,8 @@ from pyspark.sql import functions as F
 
 from petrofold.session import shared_dir
 
-# Safety bound on propagation rounds. Labels travel one well-operator hop
-# per round, so this is the longest chain of transfers the job accepts.
-MAX_ROUNDS = 200
+# Safety bound on rounds; the algorithm needs O(log^2 n) of them.
+MAX_ROUNDS = 100
 
 
 def well_operator_edges(wells: DataFrame) -> DataFrame:
@@ -29,36 +34,82 @@ def well_operator_edges(wells: DataFrame) -> DataFrame:
     )
 
 
+def operator_links(pairs: DataFrame) -> DataFrame:
+    """Operator edges (u, v): each operator of a well to the well's smallest operator."""
+    hub = pairs.groupBy("API_num").agg(F.min("operator_num").alias("hub"))
+    return (
+        pairs.join(hub, "API_num")
+        .select(F.col("operator_num").alias("u"), F.col("hub").alias("v"))
+        .filter(F.col("u") != F.col("v"))
+        .distinct()
+    )
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    # Each node hands its larger neighbours to the smallest of its closed
+    # neighbourhood.
+    both = _both_ways(edges)
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (
+        both.join(low, "u")
+        .filter(F.col("v") > F.col("u"))
+        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    # Each node links itself and its smaller neighbours to the smallest of them.
+    oriented = edges.select(
+        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
+    )
+    low = oriented.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    spokes = oriented.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    centers = low.select("u", F.col("m").alias("v"))
+    return spokes.unionByName(centers).filter(F.col("u") != F.col("v")).distinct()
+
+
 def connected_operators(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label each operator with the smallest operator number of its component.
+    """Label every operator in ``edges`` (columns u, v) with its component's smallest operator.
 
-    Alternates two grouped minimums until no label changes: a well takes the
-    smallest label of its operators, then an operator the smallest label of
-    its wells. Each round's labels are checkpointed together with a changed
-    flag, so the convergence test reads the checkpoint instead of
-    recomputing the round. Rounds are bounded by the component diameter.
+    Alternates large-star and small-star until the edges form stars: every
+    edge (u, v) then has v < u and no edge leaves a v, which is the
+    algorithm's fixed point, and v is the minimum of u's component.
     """
     shared_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.groupBy("operator_num").agg(F.col("operator_num").alias("label"))
-    first = edges.join(labels, "operator_num").groupBy("API_num").agg(F.min("label").alias("wl"))
-    labels = edges.join(first, "API_num").groupBy("operator_num").agg(F.min("wl").alias("label")).checkpoint()
+    current = edges.checkpoint()
+    nodes = current.select(F.col("u").alias("operator_num")).unionByName(
+        current.select(F.col("v").alias("operator_num"))
+    ).distinct()
     for _ in range(max_rounds):
-        well_label = edges.join(labels, "operator_num").groupBy("API_num").agg(F.min("label").alias("wl"))
-        new = edges.join(well_label, "API_num").groupBy("operator_num").agg(F.min("wl").alias("label"))
-        marked = new.join(labels.withColumnRenamed("label", "_old"), "operator_num").select(
-            "operator_num", "label", (F.col("label") != F.col("_old")).alias("_changed")
-        ).checkpoint()
-        labels = marked.select("operator_num", "label")
-        if marked.filter("_changed").isEmpty():
-            return labels
+        nxt = _small_star(_large_star(current)).checkpoint()
+        sources = nxt.select(F.col("u").alias("v")).distinct()
+        if nxt.join(sources, "v", "left_semi").isEmpty():
+            labels = nxt.groupBy("u").agg(F.min("v").alias("label"))
+            return nodes.join(labels, nodes["operator_num"] == labels["u"], "left").select(
+                "operator_num", F.least(F.coalesce("label", "operator_num"), F.col("operator_num")).alias("label")
+            )
+        current = nxt
     raise RuntimeError(f"operator groups did not converge in {max_rounds} rounds")
 
 
 def operator_transfer_groups(spark: SparkSession, wells: DataFrame) -> DataFrame:
-    """Each operator with its group id (smallest member) and group size."""
-    labels = connected_operators(spark, well_operator_edges(wells))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "operator_num", F.col("label").alias("group_id"), "group_size"
+    """Each operator with its group id (smallest member) and group size.
+
+    An operator never linked to another forms its own group of one.
+    """
+    shared_dir(spark)
+    # Materialize the well-operator pairs once; every round and the final
+    # join read them instead of recomputing the well summary.
+    pairs = well_operator_edges(wells).checkpoint()
+    operators = pairs.select("operator_num").distinct()
+    labels = connected_operators(spark, operator_links(pairs))
+    grouped = operators.join(labels, "operator_num", "left").select(
+        "operator_num", F.coalesce("label", "operator_num").alias("group_id")
     )
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_id").select("operator_num", "group_id", "group_size")

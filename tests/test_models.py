@@ -103,3 +103,18 @@ def test_anomaly_flags_catch_planted_outlier(spark, data_root):
     flags = {(r.report_year, r.API_num): r.reasons for r in forecast.volume_anomaly_flags(spiked).collect()}
     assert "own_history" in flags[(year, api)]
     assert len(flags) < 0.2 * wells.count()
+
+
+def test_operator_groups_on_a_long_chain(spark):
+    # Made-up transfers: well k passed from operator k to operator k + 1, a
+    # chain far longer than the number of rounds the algorithm may take.
+    n = 300
+    rows = []
+    for k in range(n):
+        rows.append((2000, f"W{k}", 1000 + k))
+        rows.append((2001, f"W{k}", 1000 + k + 1))
+    rows.append((2001, "LONE", 5))
+    wells = spark.createDataFrame(rows, "report_year int, API_num string, operator_num bigint")
+    got = {r.operator_num: (r.group_id, r.group_size) for r in graph.operator_transfer_groups(spark, wells).collect()}
+    assert got[5] == (5, 1)
+    assert {got[1000 + k] for k in range(n + 1)} == {(1000, n + 1)}
