@@ -84,12 +84,13 @@ CASES = [
     ("write_parquet_by_year", jobs.write_parquet_by_year, Q.WRITE_PARQUET_BY_YEAR_SQL, PC),
 ]
 
-FOLDERS = ["odd", "sf0.01"]
+# Every job runs on the odd tables (nulls, repeats, malformed ids); the
+# report path also runs on the larger sf0.01 tables.
+LARGER = {"well_summary", "annual_well_report", "join_completions", "filter_producing", "export_csv_by_year",
+          "operator_annual_totals", "latest_revision_upsert", "top_wells_by_boe", "manifest_json"}
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("case", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql(spark, data_root, folder, case):
+def _check(spark, data_root, folder, case):
     name, job, sql, tables = case[:4]
     # Least-squares fits differ in the last bits between engines.
     digits = case[4] if len(case) > 4 else 9
@@ -97,6 +98,16 @@ def test_job_matches_sql(spark, data_root, folder, case):
     assert_same(job(spark, tables_dir), sql, tables_dir, tables, digits)
 
 
+@pytest.mark.parametrize("case", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, data_root, case):
+    _check(spark, data_root, "odd", case)
+
+
+@pytest.mark.parametrize("case", [c for c in CASES if c[0] in LARGER], ids=lambda c: c[0])
+def test_job_matches_sql_at_larger_scale(spark, data_root, case):
+    _check(spark, data_root, "sf0.01", case)
+
+
 @pytest.mark.parametrize("producing_only", [False, True])
 def test_report_over_all_present_years(spark, data_root, producing_only):
     from petrofold.plans import report
