@@ -54,8 +54,10 @@ def manifest_entries(manifest_files: DataFrame) -> DataFrame:
     """
     parsed = parse_bodies(manifest_files).filter(F.col("entries").isNotNull())
     ex = parsed.select(
-        "path", "stage", "written_at", F.explode("entries").alias("sha256", "e")
+        "path", "stage", "written_at", F.posexplode("entries").alias("pos", "sha256", "e")
     )
+    # A key repeated within one body keeps its last entry, as JSON readers do.
+    ex = ex.groupBy("path", "stage", "written_at", "sha256").agg(F.max_by("e", "pos").alias("e"))
     return ex.select(
         "path",
         "stage",

@@ -88,3 +88,10 @@ def test_derive_and_archive(spark):
     moved = M.archive_manifest(M.manifest_entries(df), "/v/1").collect()
     assert {r.entry_path for r in moved} == {"/v/1/aaa.zip", "/v/1/bbb.zip"}
     assert "timestamp" not in M.archive_manifest(M.manifest_entries(df)).columns
+
+
+def test_repeated_key_keeps_last_entry(spark):
+    # Made-up manifest body with a hash listed twice.
+    body = '{"' + H1 + '": {"year": 2020}, "' + H1 + '": {"year": 2021}, "' + H2 + '": {"year": "2022"}}'
+    got = {r.sha256: r.year for r in M.manifest_entries(_files(spark, [("/m/r.json", "archive", T0, body)])).collect()}
+    assert got == {H1: 2021, H2: 2022}
