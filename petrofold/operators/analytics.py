@@ -10,10 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petrofold.functions.measures import INACTIVE, ieee_divide
-
-
-def _sum0(c: str, alias: str | None = None):
-    return F.coalesce(F.sum(c), F.lit(0.0)).alias(alias or c)
+from petrofold.operators.rollup import sum_or_zero
 
 
 def operator_annual_totals(wells: DataFrame) -> DataFrame:
@@ -24,10 +21,10 @@ def operator_annual_totals(wells: DataFrame) -> DataFrame:
     """
     return wells.groupBy("report_year", "operator_num").agg(
         F.count(F.lit(1)).alias("wells"),
-        _sum0("oil_prod"),
-        _sum0("gas_prod"),
-        _sum0("water_prod"),
-        _sum0("boe_prod"),
+        sum_or_zero("oil_prod"),
+        sum_or_zero("gas_prod"),
+        sum_or_zero("water_prod"),
+        sum_or_zero("boe_prod"),
         F.count(F.when(F.col("Prod_days") > 0, 1)).alias("producing_wells"),
     )
 
@@ -42,9 +39,9 @@ def county_annual_totals(wells: DataFrame) -> DataFrame:
     keyed = wells.filter(F.col("API_num").isNotNull()).withColumn("county_code", county_code())
     return keyed.groupBy("report_year", "county_code").agg(
         F.count(F.lit(1)).alias("wells"),
-        _sum0("oil_prod"),
-        _sum0("gas_prod"),
-        _sum0("boe_prod"),
+        sum_or_zero("oil_prod"),
+        sum_or_zero("gas_prod"),
+        sum_or_zero("boe_prod"),
         F.count(F.when(F.col("well_type") == INACTIVE, 1)).alias("inactive_wells"),
     )
 
@@ -54,23 +51,23 @@ def formation_annual_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("report_year", "formation").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("API_num").alias("wells"),
-        _sum0("oil_prod"),
-        _sum0("gas_prod"),
-        _sum0("water_prod"),
+        sum_or_zero("oil_prod"),
+        sum_or_zero("gas_prod"),
+        sum_or_zero("water_prod"),
     )
 
 
 def well_type_counts(wells: DataFrame) -> DataFrame:
     """Wells and summed oil equivalent per well type and report year."""
     return wells.groupBy("report_year", "well_type").agg(
-        F.count(F.lit(1)).alias("wells"), _sum0("boe_prod")
+        F.count(F.lit(1)).alias("wells"), sum_or_zero("boe_prod")
     )
 
 
 def flaring_share_by_operator(wells: DataFrame) -> DataFrame:
     """Flared or vented share of produced gas per operator and report year."""
     agg = wells.groupBy("report_year", "operator_num").agg(
-        _sum0("flared_vented", "flared"), _sum0("gas_prod", "gas")
+        sum_or_zero("flared_vented", "flared"), sum_or_zero("gas_prod", "gas")
     )
     return agg.withColumn("share", ieee_divide("flared", "gas"))
 
@@ -119,7 +116,7 @@ def well_location_grid(wells: DataFrame, completions: DataFrame, year: int) -> D
         (F.floor(F.col("loc.long") * 10) / 10).alias("long_cell"),
         "boe_prod",
     )
-    return cells.groupBy("lat_cell", "long_cell").agg(F.count(F.lit(1)).alias("wells"), _sum0("boe_prod"))
+    return cells.groupBy("lat_cell", "long_cell").agg(F.count(F.lit(1)).alias("wells"), sum_or_zero("boe_prod"))
 
 
 def report_fanout_wells(report: DataFrame) -> DataFrame:
@@ -165,8 +162,8 @@ def restatement_impact(wells_all: DataFrame, wells_latest: DataFrame) -> DataFra
     )
     return j.groupBy("report_year").agg(
         F.count(F.when(F.col("_changed"), 1)).alias("wells_changed"),
-        _sum0("boe_all"),
-        _sum0("boe_latest"),
+        sum_or_zero("boe_all"),
+        sum_or_zero("boe_latest"),
     ).withColumn("boe_difference", F.col("boe_latest") - F.col("boe_all"))
 
 

@@ -50,9 +50,9 @@ def formation_rows(
     return deduped.select(*cols, row_boe.alias("boe_prod"), boe_per_day(row_boe, F.col("Prod_days")).alias("BOEd"))
 
 
-def _sum0(c: str) -> Column:
-    # A group without a non-null value sums to 0, not null.
-    return F.coalesce(F.sum(c), F.lit(0.0)).alias(c)
+def sum_or_zero(c: str, alias: str | None = None) -> Column:
+    """Sum of a column that is 0, not null, for a group without a non-null value."""
+    return F.coalesce(F.sum(c), F.lit(0.0)).alias(alias or c)
 
 
 def _operator_pick() -> Column:
@@ -69,7 +69,7 @@ def _operator_pick() -> Column:
 
 def well_totals(rows: DataFrame, fill: Sequence[str] = PRODUCTION_FILL) -> DataFrame:
     """Sum each filled measure, ``boe_prod`` and ``BOEd`` per well and year."""
-    sums = [_sum0(c) for c in (*fill, "boe_prod", "BOEd")]
+    sums = [sum_or_zero(c) for c in (*fill, "boe_prod", "BOEd")]
     return rows.groupBy(*WELL_KEY).agg(*sums)
 
 
@@ -91,18 +91,17 @@ def well_producing_days(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*WELL_KEY).agg(F.max("Prod_days").alias("Prod_days"))
 
 
-def summarize_wells(rows: DataFrame, fill: Sequence[str] = PRODUCTION_FILL) -> DataFrame:
-    """Roll formation rows up to wells, then add the gas-oil ratio and type.
+def well_aggregates(fill: Sequence[str] = PRODUCTION_FILL) -> list[Column]:
+    """The rollup's aggregates: sums, the operator pick (``_op``) and the greatest days.
 
-    Output columns: report_year, API_num, the filled measures, boe_prod,
-    BOEd, name, operator_num, Prod_days, GOR, well_type.
+    Shared by the batch and the streaming summaries so both compute the same.
     """
-    sums = [_sum0(c) for c in (*fill, "boe_prod", "BOEd")]
-    agg = rows.groupBy(*WELL_KEY).agg(
-        *sums,
-        _operator_pick().alias("_op"),
-        F.max("Prod_days").alias("Prod_days"),
-    )
+    sums = [sum_or_zero(c) for c in (*fill, "boe_prod", "BOEd")]
+    return [*sums, _operator_pick().alias("_op"), F.max("Prod_days").alias("Prod_days")]
+
+
+def finish_wells(agg: DataFrame, fill: Sequence[str] = PRODUCTION_FILL) -> DataFrame:
+    """Name, operator, gas-oil ratio and type from aggregated well rows, in output order."""
     gor = gas_oil_ratio("gas_prod", "oil_prod")
     return agg.select(
         *WELL_KEY,
@@ -115,3 +114,12 @@ def summarize_wells(rows: DataFrame, fill: Sequence[str] = PRODUCTION_FILL) -> D
         gor.alias("GOR"),
         well_type("boe_prod", "oil_prod", "gas_prod", gor).alias("well_type"),
     )
+
+
+def summarize_wells(rows: DataFrame, fill: Sequence[str] = PRODUCTION_FILL) -> DataFrame:
+    """Roll formation rows up to wells, then add the gas-oil ratio and type.
+
+    Output columns: report_year, API_num, the filled measures, boe_prod,
+    BOEd, name, operator_num, Prod_days, GOR, well_type.
+    """
+    return finish_wells(rows.groupBy(*WELL_KEY).agg(*well_aggregates(fill)), fill)

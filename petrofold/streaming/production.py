@@ -26,10 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from petrofold.columns import PRODUCTION_FILL, PRODUCTION_KEEP, PRODUCTION_SCHEMA, WELL_SUMMARY_COLUMNS
 from petrofold.functions.ids import STATE_PREFIX
-from petrofold.functions.measures import boe, boe_per_day, gas_oil_ratio, well_type
+from petrofold.functions.measures import boe, boe_per_day
 from petrofold.operators.analytics import operator_annual_totals
 from petrofold.operators.cleaning import fill_null_zero, keep_columns
 from petrofold.operators.revisions import late_rows
+from petrofold.operators.rollup import finish_wells, well_aggregates
 from petrofold.sources.archives import corrupt_archives, unpack_archives
 
 WELL_KEY = ("report_year", "API_num")
@@ -58,10 +59,6 @@ def read_production_stream(
     return read_parquet_stream(spark, folder, PRODUCTION_SCHEMA, file_glob, max_files_per_trigger)
 
 
-def _sum0(c: str):
-    return F.coalesce(F.sum(c), F.lit(0.0)).alias(c)
-
-
 def well_state_updates(
     stream: DataFrame,
     keep: Sequence[str] = PRODUCTION_KEEP,
@@ -86,33 +83,7 @@ def well_state_updates(
     ]
     rows = fill_null_zero(projected.select(*normal).dropDuplicates(), fill)
     rows = rows.withColumn("boe_prod", boe()).withColumn("BOEd", boe_per_day())
-    return rows.groupBy(*WELL_KEY).agg(
-        *[_sum0(c) for c in (*fill, "boe_prod", "BOEd")],
-        F.min(
-            F.struct(
-                F.col("name").isNull().alias("name_null"),
-                F.col("name").alias("name"),
-                F.col("operator_num").isNull().alias("op_null"),
-                F.col("operator_num").alias("operator_num"),
-            )
-        ).alias("_op"),
-        F.max("Prod_days").alias("Prod_days"),
-    )
-
-
-def finish_wells(agg: DataFrame, fill: Sequence[str] = PRODUCTION_FILL) -> DataFrame:
-    """Add name, operator, ratio and type to aggregated well rows."""
-    out = agg.select(
-        *WELL_KEY,
-        *fill,
-        "boe_prod",
-        "BOEd",
-        F.col("_op.name").alias("name"),
-        F.col("_op.operator_num").alias("operator_num"),
-        "Prod_days",
-        gas_oil_ratio().alias("GOR"),
-    )
-    return out.withColumn("well_type", well_type())
+    return rows.groupBy(*WELL_KEY).agg(*well_aggregates(fill))
 
 
 def _committed_snapshot(spark: SparkSession, log_dir: str) -> tuple[int, str] | None:
