@@ -2,8 +2,8 @@
 
 Every job reads the tables it needs from ``tables_dir`` (one Parquet file or
 folder per table: production, completions, archives, extracted_files,
-manifest_files, transform_settings) and returns a DataFrame; nothing is
-collected. Jobs that publish files write under a new run folder of the
+manifest_files, transform_settings) and returns a DataFrame; no data is
+collected to the driver (only small gates such as "did the inputs change"). Jobs that publish files write under a new run folder of the
 session's shared checkpoint directory (see :mod:`petrofold.session`) and
 return what they wrote, read back.
 """
@@ -39,7 +39,11 @@ from petrofold.sources import csv_export, manifests, store
 from petrofold.sources.tables import read_table
 from petrofold.streaming import production as streams
 
+# Revision cut-off of the incremental summary job: years with rows revised
+# after it are recomputed.
 REVISED_SINCE = datetime.datetime(2026, 1, 1)
+
+# Report year the location grid job maps.
 GRID_YEAR = 2023
 
 
