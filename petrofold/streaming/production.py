@@ -35,6 +35,16 @@ from petrofold.sources.archives import corrupt_archives, unpack_archives
 
 WELL_KEY = ("report_year", "API_num")
 
+WELL_SUMMARY_SCHEMA = (
+    "report_year int, API_num string, "
+    + ", ".join(f"{m} double" for m in PRODUCTION_FILL)
+    + ", boe_prod double, BOEd double, name string, operator_num bigint, Prod_days int, GOR double, well_type string"
+)
+OPERATOR_TOTALS_SCHEMA = (
+    "report_year int, operator_num bigint, wells bigint, oil_prod double, gas_prod double, "
+    "water_prod double, boe_prod double, producing_wells bigint"
+)
+
 
 def read_parquet_stream(
     spark: SparkSession,
@@ -105,7 +115,11 @@ def current_wells(spark: SparkSession, log_dir: str, years: DataFrame | None = N
     """
     cols = list(WELL_SUMMARY_COLUMNS)
     snapshot = _committed_snapshot(spark, log_dir)
-    log = spark.read.parquet(f"{log_dir}/wells")
+    try:
+        log = spark.read.parquet(f"{log_dir}/wells")
+    except AnalysisException:
+        # Nothing has arrived yet.
+        return spark.createDataFrame([], WELL_SUMMARY_SCHEMA)
     if snapshot is not None:
         upto, folder = snapshot
         snap = spark.read.parquet(folder).withColumn("batch_id", F.lit(upto))
@@ -134,7 +148,10 @@ def compact_wells(spark: SparkSession, log_dir: str, upto: int) -> None:
 
 def current_operator_totals(spark: SparkSession, log_dir: str) -> DataFrame:
     """Per report year, the operator totals of the newest batch that rewrote that year."""
-    log = spark.read.parquet(f"{log_dir}/operators").distinct()
+    try:
+        log = spark.read.parquet(f"{log_dir}/operators").distinct()
+    except AnalysisException:
+        return spark.createDataFrame([], OPERATOR_TOTALS_SCHEMA)
     w = Window.partitionBy("report_year")
     newest = log.withColumn("_m", F.max("batch_id").over(w)).filter(F.col("batch_id") == F.col("_m"))
     return newest.drop("_m", "batch_id")
