@@ -94,4 +94,54 @@ COMPLETIONS_SCHEMA = T.StructType(
     ]
 )
 
-SCHEMAS = {"production": PRODUCTION_SCHEMA, "completions": COMPLETIONS_SCHEMA}
+# Landed archive files, in the shape of a binary-file listing.
+ARCHIVES_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modification_time", T.TimestampNTZType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+# Listing of databases already extracted.
+EXTRACTED_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modification_time", T.TimestampNTZType()),
+        T.StructField("length", T.LongType()),
+    ]
+)
+
+# Stored manifests, one JSON text per file.
+MANIFEST_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("written_at", T.TimestampNTZType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+# Saved report settings; a null list means the default list.
+TRANSFORM_SETTINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("setting_id", T.LongType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("production_keep", T.ArrayType(T.StringType())),
+        T.StructField("production_fill", T.ArrayType(T.StringType())),
+        T.StructField("completions_keep", T.ArrayType(T.StringType())),
+        T.StructField("completions_fill", T.ArrayType(T.StringType())),
+        T.StructField("producing_only", T.BooleanType()),
+        T.StructField("years", T.ArrayType(T.IntegerType())),
+    ]
+)
+
+SCHEMAS = {
+    "production": PRODUCTION_SCHEMA,
+    "completions": COMPLETIONS_SCHEMA,
+    "archives": ARCHIVES_SCHEMA,
+    "extracted_files": EXTRACTED_FILES_SCHEMA,
+    "manifest_files": MANIFEST_FILES_SCHEMA,
+    "transform_settings": TRANSFORM_SETTINGS_SCHEMA,
+}

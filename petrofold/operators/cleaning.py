@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from petrofold.columns import PRODUCTION_FILL, PRODUCTION_KEEP
+from petrofold.functions import sql_text
 from petrofold.functions.ids import STATE_PREFIX, api_number
 
 
@@ -25,10 +26,23 @@ def keep_columns(
     """Build the well key, then project to ``report_year`` and the keep-list.
 
     Projecting right after the scan lets Parquet read only the columns the
-    report needs.
+    report needs. The key is one SQL expression (see
+    :mod:`petrofold.functions.sql_text`).
     """
-    cols = [api_number(state_prefix=state_prefix).alias(c) if c == "API_num" else F.col(c) for c in keep]
-    return production.select("report_year", *cols)
+    key = sql_text.api_number(state_prefix=state_prefix)
+    cols = [f"{key} AS API_num" if c == "API_num" else sql_text.name(c) for c in keep]
+    return production.selectExpr("report_year", *cols)
+
+
+def typed_zero_sql(data_type: T.DataType) -> str:
+    """SQL text of the zero that replaces a null of the given type."""
+    if isinstance(data_type, T.StringType):
+        return "''"
+    if isinstance(data_type, T.BooleanType):
+        return "false"
+    if isinstance(data_type, T.NumericType):
+        return f"CAST(0 AS {data_type.simpleString()})"
+    raise TypeError(f"no zero for column type {data_type.simpleString()}")
 
 
 def typed_zero(data_type: T.DataType) -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from petrofold.columns import PRODUCTION_FILL, PRODUCTION_KEEP
 from petrofold.functions.ids import STATE_PREFIX
-from petrofold.functions.measures import boe, boe_per_day, gas_oil_ratio, well_type
-from petrofold.operators.cleaning import dedup_rows, keep_columns, typed_zero
+from petrofold.functions import sql_text as S
+from petrofold.operators.cleaning import dedup_rows, keep_columns, typed_zero_sql
 
 WELL_KEY = ("report_year", "API_num")
 
@@ -40,31 +40,30 @@ def formation_rows(
     missing = [c for c in fill if c not in types]
     if missing:
         raise ValueError(f"fill columns not in the frame: {missing}")
-    filled = {c: F.coalesce(F.col(c), typed_zero(types[c])) for c in fill}
+    filled = {c: f"coalesce({S.name(c)}, {typed_zero_sql(types[c])})" for c in fill}
 
-    def value(c: str):
-        return filled.get(c, F.col(c))
+    def value(c: str) -> str:
+        return filled.get(c, S.name(c))
 
-    row_boe = boe(value("oil_prod"), value("gas_prod"))
-    cols = [value(c).alias(c) if c in filled else F.col(c) for c in deduped.columns]
-    return deduped.select(*cols, row_boe.alias("boe_prod"), boe_per_day(row_boe, F.col("Prod_days")).alias("BOEd"))
+    row_boe = S.boe(value("oil_prod"), value("gas_prod"))
+    cols = [f"{value(c)} AS {S.name(c)}" for c in deduped.columns]
+    return deduped.selectExpr(*cols, f"{row_boe} AS boe_prod", f"{S.ieee_divide(row_boe, S.name('Prod_days'))} AS BOEd")
 
 
 def sum_or_zero(c: str, alias: str | None = None) -> Column:
     """Sum of a column that is 0, not null, for a group without a non-null value."""
-    return F.coalesce(F.sum(c), F.lit(0.0)).alias(alias or c)
+    return F.expr(f"coalesce(sum({S.name(c)}), 0D) AS {S.name(alias or c)}")
+
+
+# The smallest (name, operator_num) with nulls last, both from one row.
+_OPERATOR_PICK = (
+    "min(named_struct('name_null', `name` IS NULL, 'name', `name`, "
+    "'op_null', `operator_num` IS NULL, 'operator_num', `operator_num`))"
+)
 
 
 def _operator_pick() -> Column:
-    # The smallest (name, operator_num) with nulls last, both from one row.
-    return F.min(
-        F.struct(
-            F.col("name").isNull().alias("name_null"),
-            F.col("name").alias("name"),
-            F.col("operator_num").isNull().alias("op_null"),
-            F.col("operator_num").alias("operator_num"),
-        )
-    )
+    return F.expr(_OPERATOR_PICK)
 
 
 def well_totals(rows: DataFrame, fill: Sequence[str] = PRODUCTION_FILL) -> DataFrame:
@@ -97,22 +96,19 @@ def well_aggregates(fill: Sequence[str] = PRODUCTION_FILL) -> list[Column]:
     Shared by the batch and the streaming summaries so both compute the same.
     """
     sums = [sum_or_zero(c) for c in (*fill, "boe_prod", "BOEd")]
-    return [*sums, _operator_pick().alias("_op"), F.max("Prod_days").alias("Prod_days")]
+    return [*sums, F.expr(f"{_OPERATOR_PICK} AS _op"), F.expr("max(`Prod_days`) AS `Prod_days`")]
 
 
 def finish_wells(agg: DataFrame, fill: Sequence[str] = PRODUCTION_FILL) -> DataFrame:
     """Name, operator, gas-oil ratio and type from aggregated well rows, in output order."""
-    gor = gas_oil_ratio("gas_prod", "oil_prod")
-    return agg.select(
-        *WELL_KEY,
-        *fill,
-        "boe_prod",
-        "BOEd",
-        F.col("_op.name").alias("name"),
-        F.col("_op.operator_num").alias("operator_num"),
-        "Prod_days",
-        gor.alias("GOR"),
-        well_type("boe_prod", "oil_prod", "gas_prod", gor).alias("well_type"),
+    gor = S.ieee_divide("`gas_prod`", "`oil_prod`")
+    return agg.selectExpr(
+        *[S.name(c) for c in (*WELL_KEY, *fill, "boe_prod", "BOEd")],
+        "_op.name AS name",
+        "_op.operator_num AS operator_num",
+        "`Prod_days`",
+        f"{gor} AS GOR",
+        f"{S.well_type('`boe_prod`', '`oil_prod`', '`gas_prod`', gor)} AS well_type",
     )
 
 

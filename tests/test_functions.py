@@ -52,3 +52,30 @@ def test_normal_name(spark):
     df = spark.createDataFrame([(r,) for r in raw] + [(None,)], "n string")
     got = [r[0] for r in df.select(normal_name(F.col("n"))).collect()]
     assert got == [normal_name_text(r) for r in raw] + [None]
+
+
+def test_sql_text_matches_column_functions(spark, data_root):
+    import os
+
+    from petrofold.functions import boe, sql_text
+    from petrofold.sources.tables import read_table
+
+    production = read_table(spark, os.path.join(data_root, "odd"), "production")
+    both = production.select(
+        api_number().alias("a1"),
+        F.expr(sql_text.api_number()).alias("a2"),
+        ieee_divide("gas_prod", "oil_prod").alias("d1"),
+        F.expr(sql_text.ieee_divide("gas_prod", "oil_prod")).alias("d2"),
+        boe("oil_prod", "gas_prod").alias("b1"),
+        F.expr(sql_text.boe("oil_prod", "gas_prod")).alias("b2"),
+        well_type("water_prod", "oil_prod", "gas_prod", "oil_adjustment").alias("t1"),
+        F.expr(sql_text.well_type("water_prod", "oil_prod", "gas_prod", "oil_adjustment")).alias("t2"),
+    )
+    differ = both.filter(
+        ~F.col("a1").eqNullSafe(F.col("a2"))
+        | ~F.col("d1").eqNullSafe(F.col("d2"))
+        | ~F.col("b1").eqNullSafe(F.col("b2"))
+        | ~F.col("t1").eqNullSafe(F.col("t2"))
+    )
+    assert differ.count() == 0
+    assert both.filter(F.col("a1").isNull()).count() > 0
