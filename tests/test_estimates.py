@@ -6,6 +6,7 @@ import math
 import os
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from petrofold.operators import approx, cleaning
@@ -13,11 +14,12 @@ from petrofold.plans import report
 from petrofold.sources.tables import read_table
 
 
-def test_distinct_wells_within_bounds(spark, data_root):
+@pytest.mark.parametrize("rsd", [None, approx.DISTINCT_RSD])
+def test_distinct_wells_within_bounds(spark, data_root, rsd):
     production = read_table(spark, os.path.join(data_root, "sf0.01"), "production")
     keyed = cleaning.with_api_number(production)
     est = {(r.report_year, r.operator_num): r.wells_estimate
-           for r in approx.approx_distinct_wells_by_operator(keyed).collect()}
+           for r in approx.approx_distinct_wells_by_operator(keyed, rsd).collect()}
     exact = {
         (r.report_year, r.operator_num): r.n
         for r in keyed.filter(F.col("operator_num").isNotNull() & F.col("API_num").isNotNull())
