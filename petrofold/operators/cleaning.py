@@ -10,12 +10,12 @@ from pyspark.sql import types as T
 
 from petrofold.columns import PRODUCTION_FILL, PRODUCTION_KEEP
 from petrofold.functions import sql_text
-from petrofold.functions.ids import STATE_PREFIX, api_number
+from petrofold.functions.ids import STATE_PREFIX
 
 
 def with_api_number(production: DataFrame, state_prefix: str = STATE_PREFIX) -> DataFrame:
     """Add the standard well id ``API_num`` built from the three id parts."""
-    return production.withColumn("API_num", api_number(state_prefix=state_prefix))
+    return production.withColumn("API_num", F.expr(sql_text.api_number(state_prefix=state_prefix)))
 
 
 def keep_columns(
