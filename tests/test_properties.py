@@ -82,3 +82,19 @@ def test_well_summary_matches_brute_force(spark, rows):
     assert set(regot) == set(got)
     for k, r in got.items():
         assert all(same(a, b) for a, b in zip(r, regot[k]))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet="0123456789+- a", max_size=7), min_size=1, max_size=60))
+def test_zero_pad_matches_zfill(spark, texts):
+    from pyspark.sql import functions as F
+
+    from petrofold.functions import sql_text, zero_pad
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    for width in (2, 3, 5):
+        rows = df.select(
+            "s", zero_pad("s", width).alias("c"), F.expr(sql_text.zero_pad("s", width)).alias("q")
+        ).collect()
+        for r in rows:
+            assert r.c == r.q == r.s.zfill(width), (r.s, width, r.c, r.q)
