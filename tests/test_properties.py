@@ -98,3 +98,43 @@ def test_zero_pad_matches_zfill(spark, texts):
         ).collect()
         for r in rows:
             assert r.c == r.q == r.s.zfill(width), (r.s, width, r.c, r.q)
+
+
+API = st.sampled_from(["05-001-00001-00", "05-001-00002-00", "05-001-00003-01", None])
+COMPLETION = st.tuples(st.sampled_from([2021, 2022, 2023]), API, st.sampled_from(["W1", "W2", None]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(ROW, min_size=0, max_size=15), st.lists(COMPLETION, min_size=0, max_size=10), st.booleans())
+def test_report_matches_per_year_joins(spark, rows, completion_rows, producing_only):
+    from collections import Counter
+
+    from petrofold.columns import COMPLETIONS_SCHEMA
+
+    years = [2021, 2022]
+    production = spark.createDataFrame([r + (None,) for r in rows], PRODUCTION_SCHEMA)
+    completions = spark.createDataFrame(
+        [(y, a, None, None, w) + (None,) * 8 for y, a, w in completion_rows], COMPLETIONS_SCHEMA
+    )
+    got = Counter(
+        (r.report_year, r.API_num, r.API_num_right, r.well_name, r.Prod_days)
+        for r in report.annual_well_report(production, completions, years, producing_only).collect()
+    )
+    wells = [r for r in report.well_summary(production).collect() if r.report_year in years]
+    latest = set((a, w) for y, a, w in completion_rows if y == max(years))
+    expected = Counter()
+    for y in years:
+        year_wells = [w for w in wells if w.report_year == y]
+        matched_right = set()
+        for w in year_wells:
+            partners = [c for c in latest if w.API_num is not None and c[0] == w.API_num]
+            for c in partners:
+                matched_right.add(c)
+                expected[(y, w.API_num, c[0], c[1], w.Prod_days)] += 1
+            if not partners:
+                expected[(y, w.API_num, None, None, w.Prod_days)] += 1
+        for c in latest - matched_right:
+            expected[(y, None, c[0], c[1], None)] += 1
+    if producing_only:
+        expected = Counter({k: v for k, v in expected.items() if k[4] not in (None, 0)})
+    assert got == expected
