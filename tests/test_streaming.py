@@ -78,3 +78,28 @@ def test_stream_treats_signed_zero_like_batch(spark, scratch_dir):
     stream = streams.read_production_stream(spark, landing)
     streams.start_well_summary_stream(spark, stream, out, os.path.join(scratch_dir, "ck")).awaitTermination()
     assert _rows(streams.current_wells(spark, out)) == _rows(report.well_summary(df))
+
+
+def test_archive_intake_restart_extracts_each_file_once(spark, data_root, scratch_dir):
+    archives = read_table(spark, os.path.join(data_root, "odd"), "archives")
+    paths = sorted(r.path for r in archives.select("path").collect())
+    first, rest = paths[: len(paths) // 2], paths[len(paths) // 2:]
+    landing = os.path.join(scratch_dir, "landing")
+    archives.filter(F.col("path").isin(first)).write.parquet(os.path.join(landing, "part1"))
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+
+    def run():
+        stream = streams.read_parquet_stream(spark, landing + "/*", archives.schema, max_files_per_trigger=1)
+        streams.start_archive_intake(stream, out, ckpt).awaitTermination()
+
+    run()
+    archives.filter(F.col("path").isin(rest)).write.parquet(os.path.join(landing, "part2"))
+    run()
+    run()
+    members = spark.read.parquet(os.path.join(out, "members"))
+    expected = arch.unpack_archives(archives, with_content=False)
+    # Appends only: with no replayed batch every member is written exactly once.
+    assert members.count() == expected.count()
+    assert _rows(members.select(*expected.columns)) == _rows(expected)
+    corrupt = streams.read_batches(spark, os.path.join(out, "corrupt"), "path string, reason string")
+    assert _rows(corrupt.select("path", "reason")) == _rows(arch.corrupt_archives(archives))
