@@ -103,3 +103,24 @@ def test_archive_intake_restart_extracts_each_file_once(spark, data_root, scratc
     assert _rows(members.select(*expected.columns)) == _rows(expected)
     corrupt = streams.read_batches(spark, os.path.join(out, "corrupt"), "path string, reason string")
     assert _rows(corrupt.select("path", "reason")) == _rows(arch.corrupt_archives(archives))
+
+
+def test_late_alerts_across_restarts(spark, data_root, scratch_dir):
+    from petrofold.operators.revisions import late_rows
+
+    production = read_table(spark, os.path.join(data_root, "odd"), "production")
+    landing = os.path.join(scratch_dir, "landing")
+    production.filter("report_year < 2012").write.parquet(os.path.join(landing, "part1"))
+    out, ckpt = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ckpt")
+
+    def run():
+        stream = streams.read_production_stream(spark, landing + "/*")
+        streams.start_late_revision_alerts(stream, out, ckpt).awaitTermination()
+
+    run()
+    production.filter("report_year >= 2012").write.parquet(os.path.join(landing, "part2"))
+    run()
+    run()
+    alerts = streams.read_batches(spark, out, "x int", drop_replays=False)
+    # Repeated production rows give repeated alerts; nothing is doubled by restarts.
+    assert _rows(alerts) == _rows(late_rows(production))
