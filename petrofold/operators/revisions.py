@@ -82,13 +82,13 @@ def latest_revisions(production: DataFrame, state_prefix: str = STATE_PREFIX) ->
     rather than sorted whole in one task.
     """
     rows = with_api_number(production.distinct(), state_prefix)
-    has_id = F.col("API_num").isNotNull() & F.col("formation").isNotNull()
-    passthrough = rows.filter(~has_id)
-    identified = rows.filter(has_id)
-    latest = identified.groupBy(*IDENTITY).agg(F.max("revised_at").alias("_latest"))
-    joined = identified.join(latest, list(IDENTITY))
-    kept = joined.filter(
-        F.col("_latest").isNull() | (F.col("revised_at") == F.col("_latest"))
-    ).drop("_latest")
-    cols = production.columns + ["API_num"]
-    return kept.select(*cols).unionByName(passthrough.select(*cols))
+    has_id = rows["API_num"].isNotNull() & rows["formation"].isNotNull()
+    latest = rows.groupBy(*IDENTITY).agg(F.max("revised_at").alias("_latest"))
+    latest = latest.select(*[F.col(c).alias(f"_{c}") for c in IDENTITY], "_latest")
+    # Null-safe keys give every row its own identity group, so rows without an
+    # id or formation join too and are kept below. Keeping one frame (rather
+    # than splitting off those rows) lets both join sides share one distinct.
+    cond = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in IDENTITY]
+    joined = rows.withColumn("_has_id", has_id).join(latest, cond, "inner")
+    keep = ~F.col("_has_id") | F.col("_latest").isNull() | (F.col("revised_at") == F.col("_latest"))
+    return joined.filter(keep).select(*production.columns, "API_num")
