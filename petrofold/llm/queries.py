@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from petrofold.llm import packing, token_files
+from petrofold.llm import language_id, packing, token_files
 from petrofold.sources.tables import read_table
 
 
@@ -22,6 +23,19 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(folds: int) -> Column:
+    """One of ``folds`` fixed parts of the documents, by a checksum of the id (a null id counts as empty text)."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from the labels of two thirds of the documents."""
+    docs = _documents(spark, tables_dir)
+    model = language_id.learn_languages(docs.where(_fold(3) != 1))
+    found = language_id.identify(docs, model)
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", F.array_join("langs", ",").alias("langs"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 2048 ids, with a checksum of each piece's ids."""
     pieces = packing.pack(_documents(spark, tables_dir), _tokenizer("word_bpe_49k.json"))

@@ -33,7 +33,7 @@ from petrofold.llm.packing import part_starts
 from petrofold.llm.token_ids import encoder
 from petrofold.session import run_dir
 
-FILE_IDS = 16 << 20
+FILE_IDS = 4 << 20
 SAMPLE = 512
 _HEAD = struct.Struct("<4s5q")
 

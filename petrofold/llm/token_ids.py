@@ -2,8 +2,8 @@
 
 Both public tokenizers used here treat words apart once a text is cut where
 their own split pattern always cuts. Most words of a corpus repeat, so a
-worker keeps the ids of the words it has met; the store is emptied when it
-holds ``KEPT_WORDS`` words, which bounds its memory and changes no result.
+worker keeps the ids of the first ``KEPT_WORDS`` words or so that it meets and
+encodes others anew in each block of texts, which bounds its memory.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 from tokenizers import Tokenizer
 
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 600_000
 _LINE = 64
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -49,25 +49,25 @@ def encoder(path: str, kind: str) -> Callable[[Iterable[str]], list[bytes]]:
     def ids(texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u2") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(new: list[str]) -> None:
+    def encode_words(new: list[str]) -> dict[str, bytes]:
         single = [w for w in new if alone.search(w)]
-        kept.update(zip(single, (x.tobytes() for x in ids(single))))
-        new = [w for w in new if w not in kept]
+        found = dict(zip(single, (x.tobytes() for x in ids(single))))
+        new = [w for w in new if w not in found]
         lines = [new[i : i + _LINE] for i in range(0, len(new), _LINE)]
-        for line, found in zip(lines, ids([mark.join(x) for x in lines])):
-            cuts = np.flatnonzero(found == mark_id) * 2
-            data = found.tobytes()
+        for line, joined in zip(lines, ids([mark.join(x) for x in lines])):
+            cuts = np.flatnonzero(joined == mark_id) * 2
+            data = joined.tobytes()
             starts, ends = [0, *(cuts + 2).tolist()], [*cuts.tolist(), len(data)]
-            kept.update(zip(line, (data[a:b] for a, b in zip(starts, ends, strict=True)), strict=True))
+            found.update(zip(line, (data[a:b] for a, b in zip(starts, ends, strict=True)), strict=True))
+        return found
 
     def encode(texts: Iterable[str]) -> list[bytes]:
         split = [pieces(t) for t in texts]
-        new = set().union(*split) - kept.keys()
-        if len(kept) + len(new) > KEPT_WORDS:
-            kept.clear()
-            new = set().union(*split)
-        learn(list(new))
-        return [b"".join([kept[w] for w in x]) for x in split]
+        found = encode_words(list(set().union(*split).difference(kept)))
+        if len(kept) < KEPT_WORDS:
+            kept.update(found)
+            return [b"".join([kept[w] for w in x]) for x in split]
+        return [b"".join([kept[w] if w in kept else found[w] for w in x]) for x in split]
 
     _loaded[path, kind] = encode
     return encode
