@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrofold.llm import language_id, packing, token_files
+from petrofold.llm import language_id, packing, text_likelihood, token_files
 from petrofold.sources.tables import read_table
 
 
@@ -45,3 +45,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as read back from token files: its place, its number of ids and their checksum."""
     return token_files.token_file_round_trip(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likelihood under models of four fifths of the documents."""
+    scored = text_likelihood.score_texts(_documents(spark, tables_dir).withColumn("learn", _fold(5) != 1))
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
