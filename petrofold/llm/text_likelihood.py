@@ -13,6 +13,7 @@ those lists, not to every token, and no task ever holds the vocabulary.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -42,11 +43,24 @@ def word_classes(found: Words) -> np.ndarray:
     return (mix(tail) % np.uint64(CLASSES)).astype(np.uint16)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers, first all low bytes; frequent words have small numbers, so high bytes are mostly 0."""
+    return zlib.compress(numbers.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), "u1").reshape(4, -1).T).view("<u4").ravel()
+
+
 def _write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 32
     for texts in text_blocks(batches):
         found = words(texts.column("text"))
         listed, at, tokens = np.unique(found.hashes(), return_index=True, return_inverse=True)
+        order = np.argsort(-np.bincount(tokens, minlength=len(listed)), kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        listed, at, tokens = listed[order], at[order], rank[tokens]
         learn = texts.column("learn").to_numpy(zero_copy_only=False)
         counts = np.bincount(tokens[np.repeat(learn, np.diff(found.first))], minlength=len(listed))
         row = {
@@ -54,7 +68,7 @@ def _write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             "doc_id": [texts.column("doc_id").to_pylist()],
             "learn": [learn.tolist()],
             "first": [found.first.astype("<i8").tobytes()],
-            "tokens": [tokens.astype("<u4").tobytes()],
+            "tokens": [_packed(tokens)],
             "words": [listed.tobytes()],
             "classes": [word_classes(found)[at].tobytes()],
             "counts": [counts.astype("<u4").tobytes()],
@@ -79,7 +93,7 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sequences(row: dict, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class codes of the wanted texts, each with the end code ``CLASSES``, and where each begins."""
     first = np.frombuffer(row["first"], "<i8")
-    codes = np.frombuffer(row["classes"], "<u2")[np.frombuffer(row["tokens"], "<u4")]
+    codes = np.frombuffer(row["classes"], "<u2")[_unpacked(row["tokens"])]
     codes = np.insert(codes.astype(np.int64), first[1:], CLASSES)
     size = np.diff(first) + 1
     return codes[np.repeat(wanted, size)], np.concatenate([[0], np.cumsum(size[wanted])])
@@ -143,9 +157,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def score(key, texts: pa.Table, found: pa.Table) -> pa.Table:
         chain, tokens, distinct = known.value
         (row,) = _rows(texts.to_batches())
-        times = np.zeros(len(row["words"]) // 8)
+        times = np.frombuffer(row["counts"], "<u4").astype(float)
         times[found.column("place").to_numpy()] = found.column("n").to_numpy()
-        first, token = np.frombuffer(row["first"], "<i8"), np.frombuffer(row["tokens"], "<u4")
+        first, token = np.frombuffer(row["first"], "<i8"), _unpacked(row["tokens"])
         group = np.frombuffer(row["classes"], "<u2")
         total, ends = tokens.sum(), tokens[-1]
 
@@ -167,9 +181,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
         ]
         return pa.Table.from_arrays(columns, ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    times = listed.select("block", "place", "word").join(counts.select("word", "n"), "word").select("block", "place", "n")
+    # A block knows its own counts; only words that other blocks have as well need the corpus count.
+    corpus = counts.select("word", F.col("n").alias("total"))
+    times = listed.join(corpus, "word").where("total > n").select("block", "place", F.col("total").alias("n"))
     return (
-        blocks.drop("counts")
+        blocks.drop("words")
         .groupBy("block")
         .cogroup(times.groupBy("block"))
         .applyInArrow(score, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 from tokenizers import Tokenizer
 
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 _LINE = 64
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -54,7 +54,8 @@ def encoder(path: str, kind: str) -> Callable[[Iterable[str]], list[bytes]]:
         found = dict(zip(single, (x.tobytes() for x in ids(single))))
         new = [w for w in new if w not in found]
         lines = [new[i : i + _LINE] for i in range(0, len(new), _LINE)]
-        for line, joined in zip(lines, ids([mark.join(x) for x in lines])):
+        for line in lines:
+            (joined,) = ids([mark.join(line)])
             cuts = np.flatnonzero(joined == mark_id) * 2
             data = joined.tobytes()
             starts, ends = [0, *(cuts + 2).tolist()], [*cuts.tolist(), len(data)]
