@@ -73,28 +73,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centers).filter(F.col("u") != F.col("v")).distinct()
 
 
-def connected_operators(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every operator in ``edges`` (columns u, v) with its component's smallest operator.
+def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Label every node in ``edges`` (columns u, v) with its component's smallest node: columns node, label.
 
     Alternates large-star and small-star until the edges form stars: every
-    edge (u, v) then has v < u and no edge leaves a v, which is the
-    algorithm's fixed point, and v is the minimum of u's component.
+    edge (u, v) then has v < u, no edge leaves a v and no u has two edges.
+    That is the algorithm's fixed point, and v is the minimum of u's component.
     """
     shared_dir(spark)
     current = edges.checkpoint()
-    nodes = current.select(F.col("u").alias("operator_num")).unionByName(
-        current.select(F.col("v").alias("operator_num"))
-    ).distinct()
+    nodes = current.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        sources = nxt.select(F.col("u").alias("v")).distinct()
-        if nxt.join(sources, "v", "left_semi").isEmpty():
-            labels = nxt.groupBy("u").agg(F.min("v").alias("label"))
-            return nodes.join(labels, nodes["operator_num"] == labels["u"], "left").select(
-                "operator_num", F.least(F.coalesce("label", "operator_num"), F.col("operator_num")).alias("label")
-            )
+        centers = nxt.select(F.col("v").alias("u")).distinct()
+        loose = nxt.groupBy("u").count().join(centers.withColumn("center", F.lit(True)), "u", "left").where("count > 1 or center")
+        if loose.isEmpty():
+            labels = nxt.select(F.col("u").alias("node"), F.col("v").alias("label"))
+            return nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
         current = nxt
-    raise RuntimeError(f"operator groups did not converge in {max_rounds} rounds")
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def operator_transfer_groups(spark: SparkSession, wells: DataFrame) -> DataFrame:
@@ -107,7 +104,7 @@ def operator_transfer_groups(spark: SparkSession, wells: DataFrame) -> DataFrame
     # join read them instead of recomputing the well summary.
     pairs = well_operator_edges(wells).checkpoint()
     operators = pairs.select("operator_num").distinct()
-    labels = connected_operators(spark, operator_links(pairs))
+    labels = connected_components(spark, operator_links(pairs)).withColumnRenamed("node", "operator_num")
     grouped = operators.join(labels, "operator_num", "left").select(
         "operator_num", F.coalesce("label", "operator_num").alias("group_id")
     )
