@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrofold.llm import language_id, licenses, order_minhash, packing, text_likelihood, token_files
+from petrofold.llm import contamination, language_id, licenses, near_duplicates, order_minhash, packing, text_likelihood, token_files
 from petrofold.sources.tables import read_table
 
 
@@ -74,3 +74,14 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's licences: places of phrases that name one, and labels of the notices found."""
     found = licenses.scan_licenses(_documents(spark, tables_dir))
     return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its near-duplicate group, named by the group's smallest doc_id."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, tables_dir)).select("doc_id", "group_id", "group_size")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item: a row for each document and item."""
+    leaked = contamination.leaked_items(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+    return leaked.select("doc_id", "item_id", "equal_words")
