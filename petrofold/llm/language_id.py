@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from petrofold.llm.blocks import mix, text_blocks, words
 
@@ -108,12 +109,13 @@ def mixtures(likely: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
     return best, chosen
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, carry: bool = False) -> DataFrame:
     """The languages of every text: doc_id, lang_pred, score (that language's share) and langs (the set, largest first).
 
     A null text, and one without a letter, has lang_pred ``und``, score 0 and
     no langs; so has every text if no language was learned. Equal shares go to
-    the first name in alphabetical order.
+    the first name in alphabetical order. With ``carry``, the column ``row``
+    holds each document's whole row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -135,9 +137,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 for i, row, n in zip(has.tolist(), order.tolist(), size.tolist()):
                     langs[i] = [names[x] for x in row[:n]]
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id").cast(pa.int64()), pa.array(found, pa.string()), pa.array(np.minimum(score, 1.0)), pa.array(langs, pa.list_(pa.string()))],
-                ["doc_id", "lang_pred", "score", "langs"],
+                [block.column("doc_id").cast(pa.int64()), pa.array(found, pa.string()), pa.array(np.minimum(score, 1.0)), pa.array(langs, pa.list_(pa.string())), *(block.column(c) for c in carried)],
+                ["doc_id", "lang_pred", "score", "langs", *carried],
             )
 
-    rows = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double, langs array<string>")
+    carried = ["row"] if carry else []
+    rows = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"), *[F.struct("*").alias(c) for c in carried])
+    schema = StructType.fromDDL("doc_id long, lang_pred string, score double, langs array<string>")
+    return rows.mapInArrow(predict, StructType(schema.fields + [rows.schema[c] for c in carried]))

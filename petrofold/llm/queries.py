@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrofold.llm import contamination, language_id, licenses, near_duplicates, order_minhash, packing, text_likelihood, token_files
+from petrofold.llm import contamination, language_id, licenses, near_duplicates, order_minhash, packing, page_text, repeated_passages, text_likelihood, token_files
 from petrofold.sources.tables import read_table
 
 
@@ -85,3 +85,14 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item: a row for each document and item."""
     leaked = contamination.leaked_items(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
     return leaked.select("doc_id", "item_id", "equal_words")
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words that stay when repeated passages are removed, as a hash."""
+    found = repeated_passages.remove_repeats(_documents(spark, tables_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_pages(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
