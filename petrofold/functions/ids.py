@@ -12,7 +12,7 @@ COUNTY_WIDTH, SEQ_WIDTH, SIDETRACK_WIDTH = 3, 5, 2
 STATE_PREFIX = "05"
 
 # A complete standard id: prefix, three, five and two digits.
-API_PATTERN = r"^05-[0-9]{3}-[0-9]{5}-[0-9]{2}$"
+API_PATTERN = r"^05-[0-9]{3}-[0-9]{5}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

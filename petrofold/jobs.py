@@ -36,7 +36,7 @@ from petrofold.plans import report, stages, versions
 from petrofold.session import run_dir
 from petrofold.sources import archives as arch
 from petrofold.sources import csv_export, manifests, store
-from petrofold.sources.tables import read_table
+from petrofold.sources.tables import read_table, table_path
 from petrofold.streaming import production as streams
 
 # Revision cut-off of the incremental summary job: years with rows revised
@@ -501,10 +501,15 @@ def scan_parquet_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streams.
 
 
+def _landed(tables_dir: str, name: str) -> str:
+    """A pattern that matches the table alone, be it one file or a folder of files (a stream cannot start from a file's plain path)."""
+    return table_path(tables_dir, name)[:-1] + "[t]"
+
+
 def stream_well_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well summaries kept current from a stream of production files."""
     out = run_dir(spark, "stream_well_summary")
-    stream = streams.read_production_stream(spark, tables_dir, "production.parquet")
+    stream = streams.read_production_stream(spark, _landed(tables_dir, "production"))
     streams.start_well_summary_stream(spark, stream, out, f"{out}/_checkpoint").awaitTermination()
     return streams.current_wells(spark, out)
 
@@ -512,7 +517,7 @@ def stream_well_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_operator_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operator totals kept current from a stream of production files."""
     out = run_dir(spark, "stream_operator_totals")
-    stream = streams.read_production_stream(spark, tables_dir, "production.parquet")
+    stream = streams.read_production_stream(spark, _landed(tables_dir, "production"))
     q = streams.start_well_summary_stream(spark, stream, out, f"{out}/_checkpoint", with_operator_totals=True)
     q.awaitTermination()
     return streams.current_operator_totals(spark, out)
@@ -521,7 +526,7 @@ def stream_operator_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for late production rows from a stream of production files."""
     out = run_dir(spark, "stream_late_revisions")
-    stream = streams.read_production_stream(spark, tables_dir, "production.parquet")
+    stream = streams.read_production_stream(spark, _landed(tables_dir, "production"))
     streams.start_late_revision_alerts(stream, f"{out}/alerts", f"{out}/_checkpoint").awaitTermination()
     return streams.read_batches(
         spark, f"{out}/alerts",
@@ -534,7 +539,7 @@ def stream_archive_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members of archives hashed and listed as the archive files stream in."""
     out = run_dir(spark, "stream_archive_intake")
     schema = read_table(spark, tables_dir, "archives").schema
-    stream = streams.read_parquet_stream(spark, tables_dir, schema, "archives.parquet", max_files_per_trigger=1)
+    stream = streams.read_parquet_stream(spark, _landed(tables_dir, "archives"), schema, max_files_per_trigger=1)
     streams.start_archive_intake(stream, out, f"{out}/_checkpoint").awaitTermination()
     return streams.read_batches(
         spark, f"{out}/members", "archive_path string, member string, length bigint, sha256 string"

@@ -20,7 +20,7 @@ ID_PARTS = ("api_county_code", "api_seq_num", "sidetrack_num")
 
 def _bad_part(c: str) -> Column:
     trimmed = F.trim(F.col(c), F.lit(" "))
-    return F.col(c).isNull() | ~trimmed.rlike("^[0-9]+$")
+    return F.col(c).isNull() | ~trimmed.rlike(r"^[0-9]+\z")
 
 
 def quarantine_reasons() -> Column:

@@ -106,7 +106,8 @@ def checked_annual_well_report(
 
 def affected_years(production: DataFrame, since) -> DataFrame:
     """Report years with a row revised after ``since`` (null times never count)."""
-    return production.filter(F.col("revised_at") > F.lit(since)).select("report_year").distinct()
+    # As text, the time keeps its value whatever the session's time zone.
+    return production.filter(F.col("revised_at") > F.lit(str(since)).cast("timestamp_ntz")).select("report_year").distinct()
 
 
 def incremental_well_summary(production: DataFrame, since) -> DataFrame:

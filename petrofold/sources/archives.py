@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import io
+import lzma
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -115,14 +117,14 @@ def read_zip(content: bytes | None) -> list[tuple[str, bytes]] | None:
     """Members of a zip as (name, bytes), or None unless every member checks out.
 
     A zip is readable when its central directory parses and every member
-    decompresses with a matching CRC.
+    decompresses with a matching CRC; an encrypted member makes it unreadable.
     """
     if not content:
         return None
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
             return [(info.filename, zf.read(info)) for info in zf.infolist() if not info.is_dir()]
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, NotImplementedError):
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError):
         return None
 
 

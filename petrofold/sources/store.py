@@ -31,19 +31,22 @@ def scan_parquet_by_year(
 ) -> DataFrame:
     """Read a year-partitioned table into the fixed schema.
 
-    Without a year list all years are read in one scan. With one, each year
-    folder is read on its own and cast before the union, so years stored with
-    different types (an int column in one year, double in another) widen
-    instead of failing a merged read; a missing year adds nothing and a year
-    missing a column gives nulls there.
+    Each year folder is read on its own and cast before the union, so years
+    stored with different types (an int column in one year, double in another)
+    widen instead of failing a merged read; a missing year adds nothing and a
+    year missing a column gives nulls there. Without a year list all years
+    with a folder are read.
     """
     if years is None:
-        return cast_to_schema(spark.read.parquet(path), schema)
+        stored = spark.read.schema("report_year int").parquet(path).where("report_year is not null")
+        years = [r.report_year for r in stored.distinct().collect()]
     parts = []
     for year in sorted({int(y) for y in years}):
         try:
             part = spark.read.parquet(f"{path.rstrip('/')}/report_year={year}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             continue
         parts.append(cast_to_schema(part.withColumn("report_year", F.lit(year)), schema))
     if not parts:

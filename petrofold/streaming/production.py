@@ -50,23 +50,20 @@ def read_parquet_stream(
     spark: SparkSession,
     folder: str,
     schema,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files landing in ``folder`` (optionally only names matching ``file_glob``) as a stream."""
+    """Parquet files landing in ``folder`` (a path or pattern) as a stream."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
 def read_production_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Production Parquet files as a stream, with the fixed schema."""
-    return read_parquet_stream(spark, folder, PRODUCTION_SCHEMA, file_glob, max_files_per_trigger)
+    return read_parquet_stream(spark, folder, PRODUCTION_SCHEMA, max_files_per_trigger)
 
 
 def well_state_updates(
