@@ -69,7 +69,8 @@ def pack(docs: DataFrame, tokenizer: str, kind: str = "word", end_id: int = 1, l
     encoded(docs, tokenizer, kind, end_id).write.parquet(folder)
     ids = spark.read.parquet(folder)
     totals = ids.groupBy("part").agg(F.sum(F.octet_length("ids") / 2).cast("long").alias("ids"))
-    placed = ids.join(part_starts(totals).select("part", "base"), "part").select("doc_id", "ids", (F.col("base") + F.col("start")).alias("at"))
+    # One row for each task of the first pass, so small enough to send to all.
+    placed = ids.join(F.broadcast(part_starts(totals).select("part", "base")), "part").select("doc_id", "ids", (F.col("base") + F.col("start")).alias("at"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
