@@ -3,18 +3,21 @@
 A sequence starts in a hidden state that emits nothing; every code is then
 emitted by the state that follows. Sequences are cut into segments. The
 product of a segment's step matrices carries the forward and backward
-variables over it, so all segments of a block advance together, whatever
-the length of the sequences, and results do not depend on the cuts.
+variables over it, so many segments advance together, whatever the length of
+the sequences, and results do not depend on the cuts. The last axis of the
+arrays in the inner loops is the segment, which keeps NumPy's loops long.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 SEGMENT = 32
 _RESCALE = 8
+_PART = 1024  # segments whose arrays fit a processor's cache
 
 
 class Chain(NamedTuple):
@@ -48,20 +51,36 @@ class _Segments:
         by_place = np.argsort(place[order], kind="stable")
         self.steps = np.split(by_place, np.cumsum(np.bincount(place))[:-1]) if len(place) else []
 
+    def parts(self, codes: np.ndarray, emit: np.ndarray) -> Iterator[tuple[int, int, list[np.ndarray], list[np.ndarray]]]:
+        """Runs of segments that fit a processor's cache, each with its codes and their probabilities at every place."""
+        for low in range(0, len(self.begin), _PART):
+            high = min(low + _PART, len(self.begin))
+            counts = np.clip(self.active - low, 0, high - low)
+            code = [codes[self.begin[low : low + n] + j] for j, n in enumerate(counts.tolist()) if n]
+            yield low, high, code, [emit.take(c, axis=1) for c in code]
+
 
 def _carry(chain: Chain, codes: np.ndarray, first: np.ndarray) -> tuple[_Segments, np.ndarray, np.ndarray, np.ndarray]:
     """The segments, their scaled step products, the state before each, and each sequence's log likelihood."""
     at, states = _Segments(first), len(chain.start)
-    product = np.tile(np.eye(states), (len(at.begin), 1, 1))
+    product = np.empty((len(at.begin), states, states))
     log = np.zeros(len(at.begin))
-    for j, n in enumerate(at.active.tolist()):
-        if not n:
-            break
-        product[:n] = (product[:n].reshape(-1, states) @ chain.move).reshape(n, states, states) * chain.emit[codes[at.begin[:n] + j]][:, None, :]
-        if j % _RESCALE == _RESCALE - 1:
-            scale = product[:n].sum((1, 2))
-            product[:n] /= scale[:, None, None]
-            log[:n] += np.log(scale)
+    onward = np.ascontiguousarray(chain.move.T)
+    for low, high, _, emits in at.parts(codes, np.ascontiguousarray(chain.emit.T)):
+        # Axes: state after the segment, state before it, segment.
+        now = np.repeat(np.eye(states)[:, :, None], high - low, axis=2)
+        for j, emit in enumerate(emits):
+            n = emit.shape[1]
+            if n < now.shape[2]:
+                product[low + n : low + now.shape[2]] = now[:, :, n:].transpose(2, 1, 0)
+                now = np.ascontiguousarray(now[:, :, :n])
+            now = (onward @ now.reshape(states, -1)).reshape(now.shape)
+            now *= emit[:, None, :]
+            if j % _RESCALE == _RESCALE - 1:
+                scale = now.sum((0, 1))
+                now /= scale
+                log[low : low + n] += np.log(scale)
+        product[low : low + now.shape[2]] = now.transpose(2, 1, 0)
     now = np.tile(chain.start, (len(first) - 1, 1))
     total = np.zeros(len(first) - 1)
     enter = np.empty((len(at.begin), states))
@@ -94,25 +113,26 @@ def expected_counts(chain: Chain, codes: np.ndarray, first: np.ndarray) -> Chain
     start = now * chain.start
     start = (start / start.sum(1, keepdims=True)).sum(0)
 
-    forward = [enter]
-    for j, n in enumerate(at.active.tolist()):
-        after = (forward[-1][:n] @ chain.move) * chain.emit[codes[at.begin[:n] + j]]
-        forward.append(after / after.sum(1, keepdims=True))
-    move, emit = np.zeros((states, states)), np.zeros_like(chain.emit)
-    back = leave
-    for j, n in reversed(list(enumerate(at.active.tolist()))):
-        if not n:
-            continue
-        code = codes[at.begin[:n] + j]
-        seen = forward[j + 1] * back[:n]
-        seen /= seen.sum(1, keepdims=True)
-        for s in range(states):
-            emit[:, s] += np.bincount(code, seen[:, s], len(emit))
-        onward = chain.emit[code] * back[:n]
-        before = onward @ chain.move.T
-        move += forward[j][:n].T @ (onward / (forward[j][:n] * before).sum(1, keepdims=True))
-        back[:n] = before / before.sum(1, keepdims=True)
-    return Chain(start, move * chain.move, emit)
+    onward = np.ascontiguousarray(chain.move.T)
+    move, emitted = np.zeros((states, states)), np.zeros((states, len(chain.emit)))
+    for low, high, code, emits in at.parts(codes, np.ascontiguousarray(chain.emit.T)):
+        forward = [np.ascontiguousarray(enter[low:high].T)]
+        for emit in emits:
+            after = (onward @ forward[-1][:, : emit.shape[1]]) * emit
+            forward.append(after / after.sum(0))
+        back = np.ascontiguousarray(leave[low:high].T)
+        for j in reversed(range(len(emits))):
+            n = emits[j].shape[1]
+            seen = forward[j + 1] * back[:, :n]
+            seen /= seen.sum(0)
+            for s in range(states):
+                emitted[s] += np.bincount(code[j], seen[s], len(chain.emit))
+            after = emits[j] * back[:, :n]
+            before = chain.move @ after
+            here = forward[j][:, :n]
+            move += (here / (here * before).sum(0)) @ after.T
+            back[:, :n] = before / before.sum(0)
+    return Chain(start, move * chain.move, emitted.T)
 
 
 def from_counts(counts: Chain) -> Chain:
