@@ -32,7 +32,7 @@ from petrofold.operators import (
     settings,
     trends,
 )
-from petrofold.plans import report, stages, versions
+from petrofold.plans import loads, report, stages, versions
 from petrofold.session import run_dir
 from petrofold.sources import archives as arch
 from petrofold.sources import csv_export, manifests, store
@@ -336,8 +336,9 @@ def volume_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def production_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Production rows without a usable id or with impossible days, with reasons."""
-    return quality.production_row_quarantine(_production(spark, tables_dir))
+    """Load production, setting aside rows without a usable id or with impossible days; those rows, with reasons."""
+    _, quarantine = loads.load_with_quarantine(_production(spark, tables_dir), run_dir(spark, "production_row_quarantine"), _now())
+    return spark.read.parquet(quarantine)
 
 
 def api_format_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,9 +396,11 @@ def operator_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_well_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Well summaries of the years that received rows revised after the cut-off."""
-    production = _production(spark, tables_dir)
-    return report.incremental_well_summary(production, REVISED_SINCE)
+    """Store new well summaries for the years that received rows revised after the cut-off, and read them back."""
+    production, out = _production(spark, tables_dir), run_dir(spark, "incremental_well_summary")
+    schema = report.well_summary(production).schema
+    report.refresh_stored_summary(production, out, REVISED_SINCE, versions.stamp_of(_now()))
+    return report.read_stored_summary(spark, out, schema).select(*schema.names)
 
 
 # Files, manifests and versions.
@@ -429,13 +432,18 @@ def content_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive-stage manifest rows stamped with the run time."""
-    return stages.build_manifest(read_table(spark, tables_dir, "archives"), F.localtimestamp())
+    """Write the archive-stage manifest, stamped with the run time; its entries."""
+    now = _now()
+    entries = stages.build_manifest(read_table(spark, tables_dir, "archives"), F.lit(str(now)))
+    versions.write_manifest(entries, run_dir(spark, "build_manifest"), versions.stamp_of(now))
+    return entries
 
 
 def manifest_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per hash entry of every valid stored manifest."""
-    return manifests.manifest_entries(read_table(spark, tables_dir, "manifest_files"))
+    """One row per hash entry of every valid stored manifest; invalid files are listed in a table of their own."""
+    files = read_table(spark, tables_dir, "manifest_files")
+    manifests.invalid_manifests(files).write.parquet(f"{run_dir(spark, 'manifest_json')}/invalid")
+    return manifests.manifest_entries(files)
 
 
 def derive_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,7 +64,11 @@ def stratified_sample(
     fraction: float,
     seed: int,
 ) -> DataFrame:
-    """A reproducible sample of round(fraction * n) rows of every stratum.
+    """A reproducible sample of fraction * n rows of every stratum.
+
+    A size that is not whole is rounded up or down by a seeded draw, up with
+    a chance equal to its fractional part, so rows of small strata are as
+    likely to be chosen as all others.
 
     Each row gets a pseudo-random number from its key and the seed; the
     sample of a stratum is its rows with the smallest numbers, a uniformly
@@ -78,7 +82,7 @@ def stratified_sample(
     u = uniform_hash(seed, *key)
     sizes = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
-    k = F.round(n * fraction).cast("long")
+    k = F.floor(n * fraction + uniform_hash(seed, *strata)).cast("long")
     slack = 6 * F.sqrt(n * fraction * (1 - fraction)) + 6
     threshold = F.least(F.lit(1.0), (k + slack) / n)
     sizes = sizes.select(*strata, k.alias("_k"), threshold.alias("_t"))

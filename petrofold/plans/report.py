@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from petrofold.columns import (
     COMPLETIONS_FILL,
@@ -133,8 +134,12 @@ def refresh_stored_summary(production: DataFrame, store_path: str, since, versio
     )
 
 
-def read_stored_summary(spark: SparkSession, store_path: str) -> DataFrame:
-    """The current stored summary: per report year, the rows of its newest version."""
-    stored = spark.read.parquet(store_path)
+def read_stored_summary(spark: SparkSession, store_path: str, schema: StructType | None = None) -> DataFrame:
+    """The current stored summary: per report year, the rows of its newest version.
+
+    With the summary's ``schema`` a store that holds no rows yet can be read, too.
+    """
+    reader = spark.read if schema is None else spark.read.schema(StructType([*schema.fields, StructField("version", StringType())]))
+    stored = reader.parquet(store_path)
     newest = stored.groupBy("report_year").agg(F.max("version").alias("version"))
     return stored.join(newest, ["report_year", "version"], "left_semi").drop("version")

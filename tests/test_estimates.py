@@ -65,3 +65,11 @@ def test_stratified_sample(spark, data_root):
     assert set(keys) != {(r.report_year, r.API_num) for r in other.collect()}
     full = {tuple(r) for r in wells.collect() if (r.report_year, r.API_num) in set(keys)}
     assert len(full) == len(rows)
+
+
+def test_rows_of_small_strata_can_be_drawn(spark):
+    # 2000 made-up strata of 20 rows: a tenth of a row each at 0.5%.
+    rows = spark.range(40_000).selectExpr("id", "id % 2000 as stratum")
+    sizes = approx.stratified_sample(rows, ["stratum"], ["id"], 0.005, seed=3).groupBy("stratum").count().collect()
+    assert 140 < len(sizes) < 260
+    assert {r["count"] for r in sizes} == {1}

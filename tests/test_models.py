@@ -86,6 +86,18 @@ def test_forecast_beats_or_matches_persistence_on_held_out_year(spark, data_root
     err = forecast.forecast_error(wells, 2026).first()
     assert err.wells > 100
     assert err.model_median_abs_log_error <= err.persistence_median_abs_log_error * 1.05
+    assert err.stopped_wells > 0
+    assert err.model_stop_error < err.persistence_stop_error
+
+
+def test_forecast_covers_the_next_report_year_only(spark, data_root):
+    wells = _wells(spark, data_root)
+    latest = wells.agg(F.max("report_year")).first()[0]
+    rows = forecast.forecast_next_year_boe(wells).collect()
+    producing = wells.filter((F.col("report_year") == latest) & (F.col("boe_prod") > 0) & F.col("API_num").isNotNull()).count()
+    assert len(rows) == producing > 0
+    assert {r.forecast_year for r in rows} == {latest + 1}
+    assert all(0 <= r.keeps_producing <= 1 and r.forecast_boe <= r.producing_boe for r in rows)
 
 
 def test_anomaly_flags_catch_planted_outlier(spark, data_root):
