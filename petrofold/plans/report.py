@@ -24,6 +24,7 @@ from petrofold.operators.cleaning import dedup_rows, fill_null_zero, latest_snap
 from petrofold.operators.joins import join_completions
 from petrofold.operators.rollup import formation_rows, summarize_wells
 from petrofold.operators.settings import check_settings
+from petrofold.sources.store import gathered
 
 
 def well_summary(
@@ -126,7 +127,7 @@ def refresh_stored_summary(production: DataFrame, store_path: str, since, versio
     rewritten, and nothing is deleted.
     """
     (
-        incremental_well_summary(production, since)
+        gathered(incremental_well_summary(production, since), "report_year")
         .withColumn("version", F.lit(version))
         .write.mode("append")
         .partitionBy("report_year", "version")

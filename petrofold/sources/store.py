@@ -21,9 +21,17 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def gathered(df: DataFrame, *columns: str) -> DataFrame:
+    """Bring rows that go to one folder together, so that not every task writes a file there.
+
+    Adaptive execution splits a folder's rows again where they are many.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in columns])
+
+
 def write_parquet_by_year(df: DataFrame, path: str, schema: T.StructType, mode: str = "errorifexists") -> None:
     """Write every row, typed by ``schema``, under ``path/report_year=<year>/``."""
-    cast_to_schema(df, schema).write.mode(mode).partitionBy("report_year").parquet(path)
+    gathered(cast_to_schema(df, schema), "report_year").write.mode(mode).partitionBy("report_year").parquet(path)
 
 
 def scan_parquet_by_year(

@@ -38,6 +38,14 @@ def test_parquet_round_trip_and_drift(spark, data_root, scratch_dir):
     assert _rows(got) == _rows(expected)
 
 
+def test_a_small_year_is_one_file(spark, data_root, scratch_dir):
+    production = read_table(spark, os.path.join(data_root, "odd"), "production").repartition(6)
+    path = os.path.join(scratch_dir, "few_files")
+    store.write_parquet_by_year(production, path, PRODUCTION_SCHEMA)
+    years = [f for f in os.scandir(path) if f.is_dir()]
+    assert years and all(len([x for x in os.listdir(f.path) if x.endswith(".parquet")]) == 1 for f in years)
+
+
 def test_quarantine_load(spark, data_root, scratch_dir):
     production = read_table(spark, os.path.join(data_root, "odd"), "production")
     data, quarantine = loads.load_with_quarantine(production, scratch_dir, datetime.datetime(2024, 1, 1))
