@@ -256,8 +256,7 @@ def top_wells_by_boe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_operators_by_boe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five largest operators per report year, with their share."""
-    wells = _wells(spark, tables_dir)
-    return rankings.top_operators_by_boe(analytics.operator_annual_totals(wells), wells)
+    return rankings.top_operators_by_boe(analytics.operator_annual_totals(_wells(spark, tables_dir)))
 
 
 def well_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,17 +29,20 @@ def top_wells_by_boe(wells: DataFrame, k: int = TOP_WELLS) -> DataFrame:
     return _top(candidates, k, "boe_prod").select("report_year", "rank", "API_num", "operator_num", "boe_prod")
 
 
-def top_operators_by_boe(operator_totals: DataFrame, wells: DataFrame, k: int = TOP_OPERATORS) -> DataFrame:
+def top_operators_by_boe(operator_totals: DataFrame, k: int = TOP_OPERATORS) -> DataFrame:
     """The k largest operators of each year, with their share of the year's total.
 
-    The share divides by the oil equivalent of all wells of the year. The
-    yearly totals are one row per year and are joined back to the few top
-    rows.
+    The share divides by the oil equivalent of all wells of the year, those
+    without an operator included. The yearly totals are one row per year and
+    are joined back to the few top rows. Rows that cannot rank get a null
+    volume, which sorts last, instead of a filter: so both sides of the join
+    share one computation of the operator totals.
     """
-    candidates = operator_totals.filter(F.col("operator_num").isNotNull() & ~F.isnan("boe_prod"))
-    top = _top(candidates, k, "boe_prod")
-    totals = wells.groupBy("report_year").agg(F.sum("boe_prod").alias("_year_boe"))
-    return top.join(totals, "report_year", "left").select(
+    can_rank = F.col("operator_num").isNotNull() & ~F.isnan("boe_prod")
+    ranked = operator_totals.select("report_year", "operator_num", F.when(can_rank, F.col("boe_prod")).alias("boe_prod"))
+    top = _top(ranked, k, "boe_prod").filter(F.col("boe_prod").isNotNull())
+    totals = operator_totals.groupBy(F.col("report_year").alias("_year")).agg(F.sum("boe_prod").alias("_year_boe"))
+    return top.join(totals, F.col("report_year").eqNullSafe(F.col("_year"))).select(
         "report_year",
         "rank",
         "operator_num",
