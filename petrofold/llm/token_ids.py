@@ -1,9 +1,11 @@
 """Token ids of whole texts, with each distinct word encoded once per worker.
 
 Both public tokenizers used here treat words apart once a text is cut where
-their own split pattern always cuts. Most words of a corpus repeat, so a
-worker keeps the ids of the first ``KEPT_WORDS`` words or so that it meets and
-encodes others anew in each block of texts, which bounds its memory.
+their own split pattern always cuts. Texts of common Latin characters are cut
+exactly as that pattern does, into letters, digits and signs; others only at
+white space. Most pieces repeat, so a worker keeps the ids of the first
+``KEPT_WORDS`` or so that it meets and encodes others anew in each block of
+texts, which bounds its memory.
 """
 
 from __future__ import annotations
@@ -24,6 +26,16 @@ PIECES = {
     "word": re.compile(f"[^{_SPACE}]+"),
     "byte": re.compile(f"[{_SPACE}]+(?![^{_SPACE}])| ?[^{_SPACE}]+|[{_SPACE}]"),
 }
+# Texts in which letters and digits are those listed here and no character
+# joins with the one before it.
+_COMMON = re.compile("[\0-\xb1\xb4-\xb8\xba\xbb\xbf-\xff\u2010-\u2027]*")
+_SMALL = r"a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff"
+_LETTER = rf"{_SMALL}A-Z\xc0-\xd6\xd8-\xde"
+_ENDING = "'(?:[stmd]|re|ve|ll)"
+COMMON_PIECES = {
+    "word": re.compile(f"{_ENDING}|[{_SMALL}]+|[0-9]|[^{_SPACE}{_SMALL}0-9]+"),
+    "byte": re.compile(f"{_ENDING}| ?[{_LETTER}]+| ?[0-9]+| ?[^{_SPACE}{_LETTER}0-9]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"),
+}
 # A text that always becomes one token of its own between two pieces.
 _MARKS = {"word": "\n\x01\n", "byte": "\n"}
 
@@ -41,7 +53,7 @@ def encoder(path: str, kind: str) -> Callable[[Iterable[str]], list[bytes]]:
     tokenizer = Tokenizer.from_file(path)
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError(f"{path} has more than 65536 ids")
-    pieces, mark = PIECES[kind].findall, _MARKS[kind]
+    words, common_pieces, mark = PIECES[kind].findall, COMMON_PIECES[kind].findall, _MARKS[kind]
     (mark_id,) = tokenizer.encode(mark, add_special_tokens=False).ids
     alone = re.compile(f"\x01|[{_SPACE}]\\Z")
     kept: dict[str, bytes] = {}
@@ -49,6 +61,11 @@ def encoder(path: str, kind: str) -> Callable[[Iterable[str]], list[bytes]]:
     def ids(texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u2") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def pieces(text: str) -> list[str]:
+        if not _COMMON.fullmatch(text):
+            return words(text)
+        return common_pieces(text.lower() if kind == "word" else text)
+
     def encode_words(new: list[str]) -> dict[str, bytes]:
         single = [w for w in new if alone.search(w)]
         found = dict(zip(single, (x.tobytes() for x in ids(single))))
