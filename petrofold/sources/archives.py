@@ -12,11 +12,13 @@ from __future__ import annotations
 import hashlib
 import io
 import lzma
+import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,14 +136,15 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch], with_content: bool) -> It
         contents = batch.column("content").to_pylist()
         out = {"archive_path": [], "member": [], "length": [], "sha256": [], "content": []}
         for path, content in zip(paths, contents):
-            members = read_zip(content)
-            for name, data in members or ():
+            for rows in out.values():
+                rows.clear()
+            for name, data in read_zip(content) or ():
                 out["archive_path"].append(path)
                 out["member"].append(name)
                 out["length"].append(len(data))
                 out["sha256"].append(hashlib.sha256(data).hexdigest())
                 out["content"].append(data if with_content else None)
-        yield pa.RecordBatch.from_pydict(out, schema=_MEMBER_ARROW)
+            yield pa.RecordBatch.from_pydict(out, schema=_MEMBER_ARROW)
 
 
 _MEMBER_ARROW = pa.schema(
@@ -209,3 +212,32 @@ def corrupt_archives(archives: DataFrame) -> DataFrame:
         .when(~F.array_contains(F.col("members"), expected), "missing_member")
     )
     return j.select("path", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def store_members(members: DataFrame, folder: str) -> DataFrame:
+    """Write each member's bytes as a file and list the members with the file's ``path`` in place of ``content``.
+
+    A file lies under its hash and keeps the member's base name, so members
+    that share a name never replace each other. ``folder`` must be shared by
+    all executors. A task that runs again finds its files in place.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            paths = []
+            for member, sha256, content in zip(*(batch.column(c) for c in ("member", "sha256", "content"))):
+                name = member.as_py().replace("\\", "/").split("/")[-1]
+                place = f"{sha256}/{name}"
+                paths.append(f"{folder}/{place}")
+                if store.get_file_info(f"{root}/{place}").type == fs.FileType.NotFound:
+                    store.create_dir(f"{root}/{sha256}")
+                    partial = f"{root}/{sha256}/_{uuid.uuid4().hex}"
+                    with store.open_output_stream(partial) as out:
+                        out.write(content.as_buffer())
+                    store.move(partial, f"{root}/{place}")
+            at = batch.schema.get_field_index("content")
+            yield batch.set_column(at, "path", pa.array(paths, pa.string()))
+
+    schema = T.StructType([T.StructField("path", T.StringType()) if f.name == "content" else f for f in members.schema.fields])
+    return members.mapInArrow(write, schema)

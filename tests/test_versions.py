@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
 import io
+import json
 import os
 import zipfile
 
@@ -42,8 +44,13 @@ def test_landing_runs_once_per_change(spark, scratch_dir):
     assert first.count() == 2
     manifests = stages.landing_manifests(spark, root)
     assert {r.stage for r in manifests.collect()} == {"archive", "database"}
+    (body,) = [json.loads(r.body) for r in manifests.collect() if r.stage == "database"]
+    assert len(body) == 2
+    for sha256, entry in body.items():
+        with open(entry["path"].removeprefix("file:"), "rb") as file:
+            assert hashlib.sha256(file.read()).hexdigest() == sha256
     t2 = datetime.datetime(2024, 6, 2, 12, 0, 0)
-    second = stages.run_landing(spark, archives, extracted, manifests, root, t2, root + "/db")
+    second = stages.run_landing(spark, archives, extracted, none, root, t2, root + "/db")
     assert second.count() == 0
     assert versions.committed_versions(spark, root) == ["20240601-120000"]
     assert stages.land_archives(archives, extracted, manifests).count() == 0
@@ -99,12 +106,7 @@ def test_all_stages_run_once(spark, data_root, scratch_dir):
     expected_rows = production.filter(F.col("report_year").isin(sorted(years))).count() + completions.filter(
         F.col("report_year").isin(sorted(years))).count()
     assert first["parquet"] == expected_rows and first["archive"] > 0
-    # The second run sees the manifests the first one committed and does nothing.
-    known = (
-        stages.landing_manifests(spark, os.path.join(scratch_dir, "landing"))
-        .unionByName(stages.stage_manifests_of(spark, os.path.join(scratch_dir, "parquet"), "parquet"))
-        .unionByName(stages.stage_manifests_of(spark, os.path.join(scratch_dir, "export"), "export"))
-    )
+    # The second run finds the manifests that the first one committed and does nothing.
     second = {r.stage: r.rows for r in stages.run_all_stages(
-        spark, archives, extracted, known, reader, scratch_dir, t + datetime.timedelta(days=1)).collect()}
+        spark, archives, extracted, none, reader, scratch_dir, t + datetime.timedelta(days=1)).collect()}
     assert second == {"archive": 0, "parquet": 0, "export": 0}
