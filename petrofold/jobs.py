@@ -25,6 +25,7 @@ from petrofold.operators import (
     decline,
     forecast,
     graph,
+    lifecycle,
     quality,
     rankings,
     revisions,
@@ -32,7 +33,7 @@ from petrofold.operators import (
     settings,
     trends,
 )
-from petrofold.plans import loads, report, stages, versions
+from petrofold.plans import loads, report, saved_reports, stages, versions
 from petrofold.session import run_dir
 from petrofold.sources import archives as arch
 from petrofold.sources import csv_export, manifests, store
@@ -623,3 +624,29 @@ def restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def operator_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year, operator count, top-five share and Herfindahl index of oil equivalent."""
     return analytics.operator_concentration(_wells(spark, tables_dir))
+
+
+def report_by_setting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The annual report of every valid saved setting, each written apart."""
+    saved = read_table(spark, tables_dir, "transform_settings")
+    return saved_reports.write_saved_reports(_production(spark, tables_dir), _completions(spark, tables_dir), saved, run_dir(spark, "report_by_setting"))
+
+
+def idle_unplugged_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wells that no longer produce but are not plugged, with their last operator."""
+    return lifecycle.idle_unplugged_wells(_wells(spark, tables_dir), _completions(spark, tables_dir))
+
+
+def vintage_type_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How wells that started in the same year decline."""
+    return lifecycle.vintage_type_curves(_wells(spark, tables_dir), _production(spark, tables_dir))
+
+
+def completion_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct completion record with the years it held."""
+    return lifecycle.completion_history(report.clean_completions(_completions(spark, tables_dir)))
+
+
+def well_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per wellbore from production and completions."""
+    return lifecycle.well_master(_production(spark, tables_dir), _completions(spark, tables_dir))

@@ -8,6 +8,7 @@ import pytest
 
 from petrofold import jobs
 from petrofold.operators import analytics_sql as A
+from petrofold.operators import lifecycle_sql as L
 from petrofold.operators import quality_sql as Q
 from petrofold.plans import report_sql as R
 from petrofold.sources import files_sql as S
@@ -17,6 +18,10 @@ P, C = ["production"], ["completions"]
 PC = ["production", "completions"]
 
 CASES = [
+    ("idle_unplugged_wells", jobs.idle_unplugged_wells, L.IDLE_UNPLUGGED_WELLS_SQL, PC),
+    ("vintage_type_curves", jobs.vintage_type_curves, L.VINTAGE_TYPE_CURVES_SQL, P),
+    ("completion_history", jobs.completion_history, L.COMPLETION_HISTORY_SQL, C),
+    ("well_master", jobs.well_master, L.WELL_MASTER_SQL, PC),
     ("well_summary", jobs.well_summary, R.WELL_SUMMARY_SQL, P),
     ("annual_well_report", jobs.annual_well_report, R.ANNUAL_WELL_REPORT_SQL, PC),
     ("clean_completions", jobs.clean_completions, R.CLEAN_COMPLETIONS_SQL, C),
