@@ -9,8 +9,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from petrofold.llm import contamination, language_id, licenses, near_duplicates, order_minhash, packing, page_text, repeated_passages, state_model, text_likelihood, token_files
+from petrofold.llm.token_ids import encoder
 
 DOCS = "doc_id long, text string, score string"
 
@@ -37,6 +39,16 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@pytest.mark.parametrize("kind, name", [("word", "word_bpe_49k.json"), ("byte", "byte_bpe_50k.json")])
+def test_pieces_encode_like_whole_texts(kind, name):
+    rng = random.Random(11)
+    common = [chr(c) for c in (*range(256), *range(0x2000, 0x2030))] + list(" '\n\t  aAsStTlLvVeErRdDmM'' ") * 6
+    rare = [*common, "́", "İ", "Σ", "２", "Ⅷ", "中", "\U0001f600", "ﬁ"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(12))) for signs in (common, rare) for _ in range(5000)]
+    whole = Tokenizer.from_file(_tokenizer(name)).encode_batch(texts, add_special_tokens=False)
+    assert encoder(_tokenizer(name), kind)(texts) == [np.array(e.ids, "<u2").tobytes() for e in whole]
+
+
 def test_packed_pieces_join_to_the_texts_ids(docs, empty):
     from tokenizers import Tokenizer
 
