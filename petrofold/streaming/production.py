@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -149,9 +149,8 @@ def current_operator_totals(spark: SparkSession, log_dir: str) -> DataFrame:
         log = spark.read.parquet(f"{log_dir}/operators").distinct()
     except AnalysisException:
         return spark.createDataFrame([], OPERATOR_TOTALS_SCHEMA)
-    w = Window.partitionBy("report_year")
-    newest = log.withColumn("_m", F.max("batch_id").over(w)).filter(F.col("batch_id") == F.col("_m"))
-    return newest.drop("_m", "batch_id")
+    newest = log.groupBy("report_year").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(newest, ["report_year", "batch_id"], "left_semi").drop("batch_id")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, by_year: bool = False) -> None:
