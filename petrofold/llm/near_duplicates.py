@@ -4,11 +4,14 @@ A shingle weighs its number of occurrences times the mean inverse document
 frequency of its words (words fall into a fixed number of hashed slots).
 Improved consistent weighted sampling draws ``BANDS * ROWS`` samples from a
 text; two texts share a sample with a probability equal to their weighted
-Jaccard similarity. Texts that share all samples of a band are compared, not
-with each other but with two of them (the one that shares most samples with
-other texts, and the first), and linked if the similarity computed from their whole texts reaches the threshold. Groups
-are the connected texts. Equal texts are one text throughout, so thousands of
-copies cost no more than one.
+Jaccard similarity. Texts that share all samples of a band are first compared
+with two of them (the one that shares most samples with other texts, and the
+first), and linked if the similarity computed from their whole texts reaches the
+threshold. This joins most groups at little cost. Where texts of a band are
+still apart, an exact join on their rarest shingles finds every pair that can
+reach the threshold, and these are compared too. Groups are the connected
+texts. Equal texts are one text throughout, so thousands of copies cost no
+more than one.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
 WORD_SLOTS = 1 << 18
+SHINGLE_SLOTS = 1 << 20
+
+# Room for rounding where sizes are compared before the texts are.
+ROUNDING = 1e-5
 
 # Quantiles of the logarithm of a Gamma(2, 1) variable and of the variable itself.
 _STEPS = 1 << 16
@@ -127,43 +135,132 @@ def similarities(a: pa.Array, b: pa.Array, rarity: np.ndarray) -> np.ndarray:
     return np.maximum(jaccard(weight), jaccard(np.ones_like(weight)))
 
 
+def shingle_counts(texts: DataFrame, rarity: Broadcast) -> np.ndarray:
+    """Number of texts with a shingle in each of ``SHINGLE_SLOTS`` slots."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SHINGLE_SLOTS, np.int64)
+        for block in text_blocks(batches):
+            _, code, _ = weighted_shingles(block.column("text"), rarity.value)
+            total += np.bincount((mix(code) % np.uint64(SHINGLE_SLOTS)).astype(np.int64), minlength=SHINGLE_SLOTS)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["slot", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    number = np.zeros(SHINGLE_SLOTS, np.int64)
+    number[counts["slot"]] = counts["n"]
+    return number
+
+
+def rarest_shingles(text: np.ndarray, code: np.ndarray, weight: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of which two similar texts share at least one: text, hash, whether it is among the first ones, and sizes.
+
+    A text's shingles are put in order, rarest first. Where two texts of
+    similarity ``SIMILARITY`` share their first shingle, what follows it must be
+    at least that part of either text, and ``2 * s / (1 + s)`` of the smaller one (the
+    first ones). The sizes are, by number and by weight, what is left of the
+    text from the shingle on and the whole text.
+    """
+    order = np.lexsort((code, common[(mix(code) % np.uint64(SHINGLE_SLOTS)).astype(np.int64)], text))
+    text, code, weight = text[order], code[order], weight[order].astype(np.float64)
+    first = np.flatnonzero(np.append(True, text[1:] != text[:-1])[: len(text)])
+    owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(text))))
+    listed, early, sizes = np.zeros(len(text), bool), np.zeros(len(text), bool), []
+    for measure in (np.ones(len(text)), weight):
+        before = np.cumsum(measure) - measure
+        whole = np.bincount(owner, measure, len(first))[owner]
+        left = whole - (before - before[first][owner])
+        listed |= left >= (SIMILARITY - ROUNDING) * whole
+        early |= left >= (2 * SIMILARITY / (1 + SIMILARITY) - ROUNDING) * whole
+        sizes += [left, whole]
+    return text[listed], code[listed], early[listed], np.column_stack(sizes)[listed]
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.unhex(F.md5("text")))
 
 
-def text_links(docs: DataFrame) -> DataFrame:
-    """Links (u, v) between keys of different texts whose similarity reaches ``SIMILARITY``."""
+def _links(pairs: DataFrame, texts: DataFrame, rarity: Broadcast) -> DataFrame:
+    """Those of the pairs (u, v) whose texts' similarity reaches ``SIMILARITY``."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            near = pa.array(similarities(block.column("text"), block.column("other").cast(pa.large_string()), rarity.value) >= SIMILARITY)
+            yield block.select(["u", "v"]).filter(near)
+
+    both = pairs.join(texts.withColumnRenamed("key", "u"), "u").join(texts.select(F.col("key").alias("v"), F.col("text").alias("other")), "v")
+    return both.select("u", "v", "text", "other").mapInArrow(verify, "u binary, v binary")
+
+
+def pairs_apart(texts: DataFrame, rarity: Broadcast, folder: str) -> DataFrame:
+    """Every pair (u, v) of texts (columns key, label, text) with different labels that can reach ``SIMILARITY``."""
+    common = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts, rarity))
+    sizes = ["left_n", "all_n", "left_w", "all_w"]
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            text, code, early, size = rarest_shingles(*weighted_shingles(block.column("text"), rarity.value), common.value)
+            owner = block.select(["key", "label"]).take(pa.array(text))
+            yield pa.RecordBatch.from_arrays([*owner.columns, pa.array(code.view(np.int64)), pa.array(early), *(pa.array(x) for x in size.T)], ["key", "label", "code", "early", *sizes])
+
+    schema = "key binary, label binary, code long, early boolean, " + ", ".join(f"{x} double" for x in sizes)
+    texts.select("key", "label", "text").mapInArrow(rarest, schema).write.parquet(os.path.join(folder, "rarest"))
+    found = texts.sparkSession.read.parquet(os.path.join(folder, "rarest"))
+    # Texts with a shingle's most frequent label need not meet each other, so a large group costs no more than its size.
+    labels = found.groupBy("code", "label").agg(F.count(F.lit(1)).alias("n"), F.max("early").alias("early"))
+    usual = labels.groupBy("code").agg(F.max(F.struct("n", "label")).alias("usual"), F.count(F.lit(1)).alias("labels"), F.max("early").alias("any"))
+    dealt = found.join(usual.where("labels > 1 and any").select("code", F.col("usual.label").alias("usual")), "code").withColumn("other", F.expr("label != usual"))
+    a = dealt.where("early").withColumn("meets", F.explode(F.expr("if(other, array(true, false), array(true))"))).alias("a")
+    b = dealt.alias("b")
+    part = SIMILARITY / (1 + SIMILARITY) - ROUNDING
+    enough = " or ".join(f"least(a.left_{x}, b.left_{x}) >= {part} * (a.all_{x} + b.all_{x})" for x in "nw")
+    met = a.join(b, F.expr(f"a.code = b.code and a.meets = b.other and a.label != b.label and ({enough})"))
+    return met.select(F.expr("greatest(a.key, b.key)").alias("u"), F.expr("least(a.key, b.key)").alias("v")).distinct()
+
+
+def text_groups(docs: DataFrame) -> DataFrame:
+    """Label of the group of every text that shares a band with another: columns key, label.
+
+    Groups are connected by pairs of texts whose similarity reaches ``SIMILARITY``.
+    """
     spark = docs.sparkSession
     folder = run_dir(spark, "near-duplicates")
     rarity = spark.sparkContext.broadcast(word_rarity(docs))
 
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(os.path.join(folder, name))
+        return spark.read.parquet(os.path.join(folder, name))
+
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             text, keys = band_keys(*weighted_shingles(block.column("text"), rarity.value))
             yield pa.RecordBatch.from_arrays([block.column("key").take(pa.array(np.repeat(text, BANDS))), pa.array(keys.ravel().view(np.int64))], ["key", "band"])
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            near = pa.array(similarities(block.column("text"), block.column("other").cast(pa.large_string()), rarity.value) >= SIMILARITY)
-            yield block.select(["u", "v"]).filter(near)
-
-    _keyed(docs).select("key", "text").mapInArrow(sample, "key binary, band long").write.parquet(os.path.join(folder, "bands"))
-    bands = spark.read.parquet(os.path.join(folder, "bands")).distinct()
+    bands = stored("bands", _keyed(docs).select("key", "text").mapInArrow(sample, "key binary, band long")).distinct()
     sizes = bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    bands.join(sizes, "band").write.parquet(os.path.join(folder, "shared"))
-    shared = spark.read.parquet(os.path.join(folder, "shared"))
+    shared = stored("shared", bands.join(sizes, "band"))
     # The text that others were copied from shares more samples with them than they do with each other.
     ties = shared.groupBy("key").agg(F.sum("size").alias("ties"))
     centres = shared.join(ties, "key").groupBy("band").agg(F.max(F.struct("ties", "key")).alias("most"), F.min("key").alias("low"))
     pairs = shared.join(centres, "band").select(F.col("key").alias("u"), F.explode(F.array("most.key", "low")).alias("v")).where("u != v")
-    pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().write.parquet(os.path.join(folder, "pairs"))
-    pairs = spark.read.parquet(os.path.join(folder, "pairs"))
-    compared = pairs.select(F.explode(F.array("u", "v")).alias("key")).distinct()
-    texts = _keyed(docs).select("key", "text").join(compared, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-    texts.write.parquet(os.path.join(folder, "texts"))
-    texts = spark.read.parquet(os.path.join(folder, "texts"))
-    both = pairs.join(texts.withColumnRenamed("key", "u"), "u").join(texts.select(F.col("key").alias("v"), F.col("text").alias("other")), "v")
-    return both.select("u", "v", "text", "other").mapInArrow(verify, "u binary, v binary")
+    pairs = stored("pairs", pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    compared = shared.select("key").distinct()
+    texts = stored("texts", _keyed(docs).select("key", "text").join(compared, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
+    linked = connected_components(spark, _links(pairs, texts, rarity)).withColumnRenamed("node", "key")
+    groups = stored("groups", compared.join(linked, "key", "left").select("key", F.coalesce("label", "key").alias("label")))
+
+    labelled = shared.join(groups, "key")
+    split = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    apart = stored("apart", labelled.join(split, "band", "left_semi").select("key", "label").distinct())
+    if apart.isEmpty():
+        return groups
+    links = stored("links", _links(pairs_apart(texts.join(apart, "key"), rarity, folder), texts, rarity))
+    if links.isEmpty():
+        return groups
+    ends = [groups.select(F.col("key").alias(x), F.col("label").alias(f"{x}_label")) for x in "uv"]
+    joined = links.join(ends[0], "u").join(ends[1], "v").select(F.col("u_label").alias("u"), F.col("v_label").alias("v")).distinct()
+    merged = connected_components(spark, joined).select(F.col("node").alias("label"), F.col("label").alias("merged"))
+    return groups.join(merged, "label", "left").select("key", F.coalesce("merged", "label").alias("label"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -174,9 +271,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows share the doc_id). Null texts equal empty ones; texts without words
     are near only to equal texts. Repeated rows are documents of one group.
     """
-    spark = docs.sparkSession
-    labels = connected_components(spark, text_links(docs)).withColumnRenamed("node", "key")
-    found = _keyed(docs).select("doc_id", "key").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+    found = _keyed(docs).select("doc_id", "key").join(text_groups(docs), "key", "left").withColumn("label", F.coalesce("label", "key"))
     # Null doc_ids sort last, so that they lead a group only if it has no other.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), F.col("doc_id"), F.col("key"))).alias("first")
     groups = found.groupBy("label").agg(first, F.count(F.lit(1)).alias("group_size"))

@@ -99,6 +99,17 @@ def test_near_duplicates_form_groups(spark, docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).isEmpty()
 
 
+def test_near_duplicates_inside_a_family_of_like_texts(spark):
+    rng = random.Random(5)
+    frame = _made_up(60, 300).split()
+    rows = []
+    for pair in range(60):
+        shared = rng.choices(frame, k=20)
+        rows += [(2 * pair + i, " ".join(frame + shared + rng.choices(frame, k=30))) for i in range(2)]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {i: i - i % 2 for i in range(120)}
+
+
 def test_leaks_tolerate_replaced_words(spark, docs, empty):
     item = _made_up(50, 30)
     changed = item.split()
