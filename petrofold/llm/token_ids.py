@@ -3,7 +3,8 @@
 Both public tokenizers used here treat words apart once a text is cut where
 their own split pattern always cuts. Texts of common Latin characters are cut
 exactly as that pattern does, into letters, digits and signs; others only at
-white space. Most pieces repeat, so a worker keeps the ids of the first
+white space. A tokenizer's added tokens, such as <|endoftext|>, are cut out
+before that, as the tokenizer does itself. Most pieces repeat, so a worker keeps the ids of the first
 ``KEPT_WORDS`` or so that it meets and encodes others anew in each block of
 texts, which bounds its memory.
 """
@@ -56,12 +57,22 @@ def encoder(path: str, kind: str) -> Callable[[Iterable[str]], list[bytes]]:
     words, common_pieces, mark = PIECES[kind].findall, COMMON_PIECES[kind].findall, _MARKS[kind]
     (mark_id,) = tokenizer.encode(mark, add_special_tokens=False).ids
     alone = re.compile(f"\x01|[{_SPACE}]\\Z")
-    kept: dict[str, bytes] = {}
+    added = tokenizer.get_added_tokens_decoder()
+    if any(x.lstrip or x.rstrip or x.single_word or x.normalized for x in added.values()):
+        raise ValueError(f"{path} has added tokens that depend on the text around them")
+    kept = {x.content: np.array([i], "<u2").tobytes() for i, x in added.items()}
+    names = sorted(kept, key=len, reverse=True)
+    cut_added = re.compile(f"({'|'.join(map(re.escape, names))})").split
 
     def ids(texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u2") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def pieces(text: str) -> list[str]:
+        if any(x in text for x in names):
+            return [p for i, part in enumerate(cut_added(text)) for p in ([part] if i % 2 else plain_pieces(part))]
+        return plain_pieces(text)
+
+    def plain_pieces(text: str) -> list[str]:
         if not _COMMON.fullmatch(text):
             return words(text)
         return common_pieces(text.lower() if kind == "word" else text)

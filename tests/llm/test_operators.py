@@ -45,6 +45,8 @@ def test_pieces_encode_like_whole_texts(kind, name):
     common = [chr(c) for c in (*range(256), *range(0x2000, 0x2030))] + list(" '\n\t  aAsStTlLvVeErRdDmM'' ") * 6
     rare = [*common, "́", "İ", "Σ", "２", "Ⅷ", "中", "\U0001f600", "ﬁ"]
     texts = ["".join(rng.choices(signs, k=rng.randrange(12))) for signs in (common, rare) for _ in range(5000)]
+    marks = [*"ab \n'é中", "  ", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endoftext"]
+    texts += ["one <|endoftext|> two", *("".join(rng.choices(marks, k=rng.randrange(9))) for _ in range(5000))]
     whole = Tokenizer.from_file(_tokenizer(name)).encode_batch(texts, add_special_tokens=False)
     assert encoder(_tokenizer(name), kind)(texts) == [np.array(e.ids, "<u2").tobytes() for e in whole]
 
