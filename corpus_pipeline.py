@@ -19,8 +19,14 @@ from petrofold.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; languages are learned from the labelled ones."""
-    found = language_id.identify(docs, language_id.learn_languages(docs), carry=True)
+    """Keep documents whose language can be told; languages are learned from the labelled ones.
+
+    Without any label, all documents that have a letter are kept.
+    """
+    model = language_id.learn_languages(docs)
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model, carry=True)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 
 

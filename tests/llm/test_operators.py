@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from petrofold.llm import contamination, language_id, licenses, near_duplicates, order_minhash, packing, page_text, repeated_passages, state_model, text_likelihood, token_files
 from petrofold.llm.token_ids import encoder
 
@@ -162,6 +163,13 @@ def test_languages_of_mixed_texts(spark, docs, empty):
     assert {r.lang_pred for r in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_documents_without_language_labels_are_kept(spark, docs):
+    unlabelled = docs.selectExpr("*", "cast(null as string) as lang")
+    kept = corpus_pipeline.known_language(spark, unlabelled, "")
+    assert kept.columns == unlabelled.columns
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 7, 8, 8, 10]
+
+
 def test_chain_likelihood_and_counts_equal_enumeration():
     rng = np.random.default_rng(0)
     chain = state_model.from_counts(state_model.Chain(rng.random(3), rng.random((3, 3)), rng.random((5, 3))))
