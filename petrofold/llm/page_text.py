@@ -29,9 +29,18 @@ from petrofold.llm.blocks import text_blocks
 TRAINING_PAGES = 2000
 TREES, DEPTH, RATE = 30, 3, 0.3
 
-_SILENT = "script|style|head|template|textarea|select|svg|iframe|object|noscript"
+# A head needs no end tag. All that can stand in it is silent or void, so it needs no place in this list.
+_SILENT = "script|style|title|template|textarea|select|iframe|object|noscript"
+# Elements that end a drawing whose end tag is missing, unless they stand in its foreignObject.
+_NOT_DRAWN = (
+    "b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|nobr|ol|p|pre|ruby|s|small|span|strong|strike|sub|sup|table|tt|u|ul|var"
+)
+_ATTRIBUTES = r"(?:\"[^\"]*\"|'[^']*'|[^>\"'])*"
+_DRAWING = (
+    rf"<svg(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|>(?:[^<]++|<!--.*?-->|<foreignObject(?=[\s>]).*?</foreignObject\s*>|<(?!/svg|/?(?:{_NOT_DRAWN})[\s/>]))*+(?:</svg\s*>)?)"
+)
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S | re.I
+    rf"<!--.*?(?:-->|\Z)|{_DRAWING}|<({_SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>", re.S | re.I
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -86,7 +95,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
         say(page[at : found.start()])
         at = found.end()
         tag = (found[3] or "").lower()
-        if not tag:
+        if not tag or tag == "head":
             continue
         inline = tag in INLINE
         if found[2]:

@@ -203,3 +203,16 @@ def test_page_text(spark):
     texts = {r.page_id: r.text for r in found}
     assert texts.pop(98) == texts.pop(99) == ""
     assert set(texts.values()) == {"A & B\nFirst bold line, long enough to read.\nSecond one."}
+
+
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("<html><head><title>T</title><meta charset=utf-8><style>p {}</style><body><p>One<p>Two", ["One", "Two"]),
+        ("<head><script>1<2</script><link href=x><p>One</p><header>Two</header>", ["One", "Two"]),
+        ('<p>One</p><svg title="a>b"/><p>Two</p><svg><path/></svg><p>Three</p>', ["One", "Two", "Three"]),
+        ("<p>One <svg><g><text>no</text></g></p><p>Two</p><svg><foreignObject><p>no</p></foreignObject><a>no</a></svg>", ["One", "Two"]),
+    ],
+)
+def test_missing_end_tags_hide_no_text(page, texts):
+    assert [text for _, text, _ in page_text.parse(page)[1]] == texts
