@@ -4,8 +4,8 @@ A language is a table of byte 4-gram frequencies learned from labelled
 texts. The 4-grams of a word, with a blank on both sides, give the word's
 likelihood under each language. Expectation-maximisation then estimates in
 what proportions the languages produced the text's words. It is repeated for
-the one, two and three most likely languages, and the set with the best
-likelihood, less a penalty for each further language, is kept.
+the most likely language, the two most likely ones and so on, and the set with
+the best likelihood, less a penalty for each further language, is kept.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql.types import StructType
 from petrofold.llm.blocks import mix, text_blocks, words
 
 GRAM_BITS = 16
-SET_SIZE = 3
 EM_STEPS = 8
 UNKNOWN = "und"
 
@@ -100,12 +99,17 @@ def mixtures(likely: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
     share, _ = _fit(likely, text, first, np.ones((len(first), likely.shape[1]), likely.dtype))
     rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
     best, value, chosen = share, np.full(len(first), -np.inf), np.zeros(len(first), int)
-    for size in range(1, min(SET_SIZE, likely.shape[1]) + 1):
-        share, fit = _fit(likely, text, first, (rank < size).astype(likely.dtype))
-        fit -= size * np.log(count + 1)
-        better = fit > value
-        best = np.where(better[:, None], share, best)
-        value, chosen = np.where(better, fit, value), np.where(better, size, chosen)
+    for size in range(1, likely.shape[1] + 1):
+        # No mixture's log likelihood is above 0, so other texts cannot gain from this size or a larger one.
+        may_gain = -size * np.log(count + 1) > value
+        at, words_of = np.flatnonzero(may_gain), count[may_gain]
+        if not len(at):
+            break
+        share, fit = _fit(likely[may_gain[text]], np.repeat(np.arange(len(at)), words_of), np.cumsum(words_of) - words_of, (rank[at] < size).astype(likely.dtype))
+        fit -= size * np.log(words_of + 1)
+        better = fit > value[at]
+        at = at[better]
+        best[at], value[at], chosen[at] = share[better], fit[better], size
     return best, chosen
 
 

@@ -163,6 +163,13 @@ def test_languages_of_mixed_texts(spark, docs, empty):
     assert {r.lang_pred for r in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_mixtures_of_any_number_of_languages():
+    words = np.repeat(np.eye(6, dtype=np.float32) + np.float32(1e-9), 30, axis=0).clip(max=1)
+    share, size = language_id.mixtures(np.vstack([words, words[:150], words[:30]]), np.array([0, 180, 330]))
+    assert size.tolist() == [6, 5, 1]
+    assert np.allclose(share, [[1 / 6] * 6, [1 / 5] * 5 + [0], [1] + [0] * 5], atol=1e-3)
+
+
 def test_documents_without_language_labels_are_kept(spark, docs):
     unlabelled = docs.selectExpr("*", "cast(null as string) as lang")
     kept = corpus_pipeline.known_language(spark, unlabelled, "")
