@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrofold.llm import contamination, language_id, licenses, near_duplicates, order_minhash, packing, page_text, repeated_passages, text_likelihood, token_files
+from petrofold.llm import contamination, importance, language_id, licenses, near_duplicates, packing, page_text, repeated_passages, text_likelihood, token_files
 from petrofold.sources.tables import read_table
 
 
@@ -53,23 +53,6 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of its text with the second half replaced from the next document."""
-    half = F.expr("cast(floor(char_length(text) / 2) as int)")
-    edited = F.expr("concat(left(text, char_length(text) - half), left(next_text, half))")
-    rows = order_minhash.with_next(_documents(spark, tables_dir)).withColumn("half", half).withColumn("edited", edited)
-    rows = rows.withColumn("edited_fingerprint", order_minhash.fingerprint("edited"))
-    return rows.select(
-        "doc_id",
-        F.char_length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        order_minhash.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        order_minhash.likeness("fingerprint", "next_fingerprint").alias("near_next"),
-    )
-
-
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's licences: places of phrases that name one, and labels of the notices found."""
     found = licenses.scan_licenses(_documents(spark, tables_dir))
@@ -96,3 +79,9 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_pages(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight against the benchmark's words, and the rank of those drawn to resemble it."""
+    drawn = importance.resample(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
