@@ -26,24 +26,31 @@ from petrofold.operators import (
     forecast,
     graph,
     lifecycle,
+    nearby,
     quality,
     rankings,
     revisions,
     rollup,
+    segments,
     settings,
+    similar_names,
     trends,
 )
-from petrofold.plans import loads, report, saved_reports, stages, versions
+from petrofold.plans import database_history, loads, report, report_changes, saved_reports, stages, versions, year_ranges
 from petrofold.session import run_dir
 from petrofold.sources import archives as arch
 from petrofold.sources import csv_export, manifests, store
 from petrofold.sources.tables import read_table, table_path
+from petrofold.streaming import completions as completion_streams
 from petrofold.streaming import production as streams
 
 # Revision cut-off of the incremental summary job: years with rows revised
 # after it are recomputed.
 REVISED_SINCE = datetime.datetime(2026, 1, 1)
 
+# Time of the report version that today's is compared with.
+COMPARED_WITH = datetime.datetime(2025, 1, 1)
+
 # Report year the location grid job maps.
 GRID_YEAR = 2023
 
@@ -650,3 +657,63 @@ def completion_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def well_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per wellbore from production and completions."""
     return lifecycle.well_master(_production(spark, tables_dir), _completions(spark, tables_dir))
+
+
+def well_spacing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per well, how many older wells are close by and how far the nearest is."""
+    return nearby.well_spacing(_completions(spark, tables_dir))
+
+
+def producing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of producing wells connected by short distances, with what each has produced."""
+    return nearby.producing_fields(spark, well_master(spark, tables_dir))
+
+
+def historical_well_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every well and year with the completion attributes that held then."""
+    return lifecycle.historical_well_report(_wells(spark, tables_dir), report.clean_completions(_completions(spark, tables_dir)))
+
+
+def decline_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each well's history cut where its decline breaks, with a line for every stretch."""
+    return segments.decline_segments(_wells(spark, tables_dir))
+
+
+def similar_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operators with different numbers but nearly equal names."""
+    return similar_names.similar_operators(operator_name_variants(spark, tables_dir))
+
+
+def year_range_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct wells and volume quantiles of every span of report years, from stored yearly sketches."""
+    folder = run_dir(spark, "year_range_statistics")
+    year_ranges.store_yearly_sketches(_wells(spark, tables_dir), folder)
+    return year_ranges.year_range_statistics(spark, folder)
+
+
+def database_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versions of each year's database and when they held; the databases are kept as files."""
+    archives, root = read_table(spark, tables_dir, "archives"), run_dir(spark, "database_versions")
+    database_history.landed_databases(archives).write.parquet(f"{root}/landed")
+    databases = spark.read.parquet(f"{root}/landed")
+    database_history.keep_databases(spark, archives, databases, root, _now())
+    return database_history.database_versions(databases)
+
+
+def stage_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and stage, whether the stage has processed the newest database."""
+    databases = database_history.landed_databases(read_table(spark, tables_dir, "archives"))
+    return database_history.stage_backlog(database_history.database_versions(databases), read_table(spark, tables_dir, "manifest_files"))
+
+
+def report_changes_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wells whose reported figures were added or changed since an earlier version of the report."""
+    return report_changes.report_changes_since(spark, _production(spark, tables_dir), run_dir(spark, "report_changes_since"), COMPARED_WITH, _now())
+
+
+def stream_completion_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history of completion records, kept current from a stream of snapshots."""
+    out = run_dir(spark, "stream_completion_history")
+    stream = streams.read_parquet_stream(spark, _landed(tables_dir, "completions"), COMPLETIONS_SCHEMA)
+    completion_streams.start_completion_history(stream, f"{out}/records", f"{out}/_checkpoint").awaitTermination()
+    return completion_streams.current_completion_history(spark, f"{out}/records")

@@ -94,6 +94,21 @@ def _ordered(*columns: str) -> list[Column]:
     return [x for c in columns for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
 
 
+def historical_well_report(wells: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Each well-year with the completion attributes of its own time, one row a well and year.
+
+    ``wells`` is the well summary, ``cleaned`` the cleaned completions of all snapshots. A year takes
+    the newest snapshot that is not later and lists the well, and of its records there the smallest
+    (nulls last). A well's snapshots, one for each year at most, travel as one short array, so no
+    well-year is ever joined with every snapshot. Volumes can be summed.
+    """
+    described = [c for c in cleaned.columns if c not in ("report_year", "API_num")]
+    chosen = cleaned.where("API_num is not null").groupBy("API_num", "report_year").agg(F.min(F.struct(*_ordered(*described))).alias("record"))
+    listed = chosen.groupBy("API_num").agg(F.sort_array(F.collect_list(F.struct("report_year", "record")), asc=False).alias("snapshots"))
+    held = wells.join(listed, "API_num", "left").withColumn("held", F.expr("get(filter(snapshots, x -> x.report_year <= report_year), 0)"))
+    return held.select(*wells.columns, F.col("held.report_year").alias("snapshot_year"), *[F.col(f"held.record.{c}").alias(c) for c in described])
+
+
 def well_master(production: DataFrame, completions: DataFrame) -> DataFrame:
     """One record per wellbore from both tables, joined on the id's digits however they are written.
 

@@ -82,3 +82,19 @@ SELECT id AS API_num, first_year, last_year, coalesce(cum_oil, 0) AS cum_oil, co
 FROM totals FULL JOIN (SELECT * FROM described WHERE n = 1) USING (id)
 LEFT JOIN (SELECT * FROM operators WHERE n = 1) USING (id)
 """
+
+_DESCRIBED = "facility_name, facility_num, well_name, well_bore_status, county, lat, long, first_prod_date, gas_type"
+
+HISTORICAL_WELL_REPORT_SQL = f"""
+WITH wells AS ({well_summary_sql()}), cleaned AS ({CLEAN_COMPLETIONS_SQL}),
+chosen AS (
+  SELECT API_num, report_year AS snapshot_year, {_DESCRIBED},
+         row_number() OVER (PARTITION BY API_num, report_year ORDER BY {", ".join(f"{c} NULLS LAST" for c in _DESCRIBED.split(", "))}) AS n
+  FROM cleaned WHERE API_num IS NOT NULL
+), held AS (
+  SELECT w.report_year, w.API_num, max(snapshot_year) AS snapshot_year
+  FROM wells w JOIN chosen c ON w.API_num = c.API_num AND snapshot_year <= w.report_year GROUP BY ALL
+)
+SELECT wells.*, snapshot_year, {_DESCRIBED}
+FROM wells LEFT JOIN held USING (report_year, API_num) LEFT JOIN (SELECT * FROM chosen WHERE n = 1) USING (API_num, snapshot_year)
+"""

@@ -112,3 +112,29 @@ SELECT * FROM ({body}) r {flt}
 
 
 ANNUAL_WELL_REPORT_SQL = annual_well_report_sql()
+
+
+def _differs(column: str, exact: bool) -> str:
+    """SQL: the column's old and new values differ; numbers may be a billionth apart."""
+    old, new = f"o.{column}", f"n.{column}"
+    if exact:
+        return f"{old} IS DISTINCT FROM {new}"
+    close = f"isfinite({old}) AND isfinite({new}) AND abs({old} - {new}) <= 1e-9 * greatest(abs({old}), abs({new}))"
+    return f"{old} IS DISTINCT FROM {new} AND NOT coalesce({close}, false)"
+
+
+_COMPARED = {c: c in ("name", "operator_num", "Prod_days", "well_type") for c in [*_M, "boe_prod", "BOEd", "name", "operator_num", "Prod_days", "GOR", "well_type"]}
+
+REPORT_CHANGES_SQL = f"""
+WITH rows AS (SELECT * FROM production WHERE report_year IN (2020, 2021, 2022, 2023)),
+known AS (SELECT * FROM rows WHERE revised_at IS NULL OR revised_at <= TIMESTAMP '2025-01-01'),
+o AS (SELECT *, true AS found FROM ({well_summary_sql("known")})), n AS ({well_summary_sql("rows")}),
+compared AS (
+  SELECT n.report_year, n.API_num, found, o.boe_prod AS old_boe_prod, n.boe_prod AS new_boe_prod,
+         list_filter([{", ".join(f"CASE WHEN {_differs(c, exact)} THEN '{c}' END" for c, exact in _COMPARED.items())}], lambda x: x IS NOT NULL) AS columns
+  FROM n LEFT JOIN o ON n.report_year = o.report_year AND n.API_num IS NOT DISTINCT FROM o.API_num
+)
+SELECT report_year, API_num, CASE WHEN found THEN 'changed' ELSE 'added' END AS change,
+       CASE WHEN found THEN columns ELSE [] END AS changed_columns, old_boe_prod, new_boe_prod
+FROM compared WHERE found IS NULL OR len(columns) > 0
+"""

@@ -65,6 +65,27 @@ def scan_parquet_by_year(
     return out
 
 
+def parquet_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows under ``path``, or no rows (of ``schema``) if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def is_stored_by_year(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder with a subfolder for each report year."""
+    try:
+        spark.read.schema("report_year int").parquet(f"{path.rstrip('/')}/report_year=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def year_counts(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, report_year, rows) of a table."""
     return df.groupBy("report_year").agg(F.count(F.lit(1)).alias("rows")).select(

@@ -9,6 +9,7 @@ import pytest
 from petrofold import jobs
 from petrofold.operators import analytics_sql as A
 from petrofold.operators import lifecycle_sql as L
+from petrofold.operators import nearby_sql as N
 from petrofold.operators import quality_sql as Q
 from petrofold.plans import report_sql as R
 from petrofold.sources import files_sql as S
@@ -22,6 +23,11 @@ CASES = [
     ("vintage_type_curves", jobs.vintage_type_curves, L.VINTAGE_TYPE_CURVES_SQL, P),
     ("completion_history", jobs.completion_history, L.COMPLETION_HISTORY_SQL, C),
     ("well_master", jobs.well_master, L.WELL_MASTER_SQL, PC),
+    ("historical_well_report", jobs.historical_well_report, L.HISTORICAL_WELL_REPORT_SQL, PC),
+    ("report_changes_since", jobs.report_changes_since, R.REPORT_CHANGES_SQL, P),
+    ("well_spacing", jobs.well_spacing, N.WELL_SPACING_SQL, C, 7),
+    ("producing_fields", jobs.producing_fields, N.PRODUCING_FIELDS_SQL, PC),
+    ("stream_completion_history", jobs.stream_completion_history, L.COMPLETION_HISTORY_SQL, C),
     ("well_summary", jobs.well_summary, R.WELL_SUMMARY_SQL, P),
     ("annual_well_report", jobs.annual_well_report, R.ANNUAL_WELL_REPORT_SQL, PC),
     ("clean_completions", jobs.clean_completions, R.CLEAN_COMPLETIONS_SQL, C),
