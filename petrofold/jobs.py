@@ -15,7 +15,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrofold.columns import COMPLETIONS_SCHEMA, DEFAULT_YEARS, PRODUCTION_SCHEMA
+from petrofold.columns import COMPLETIONS_SCHEMA, DEFAULT_YEARS, EXTRACTED_FILES_SCHEMA, PRODUCTION_SCHEMA
 from petrofold.functions.dates import format_date
 from petrofold.functions.ids import zero_pad
 from petrofold.operators import (
@@ -83,9 +83,21 @@ def well_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _wells(spark, tables_dir)
 
 
+def _report(spark: SparkSession, d: str) -> DataFrame:
+    return report.checked_annual_well_report(_production(spark, d), _completions(spark, d))
+
+
 def annual_well_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The default yearly report (2020-2023, producing wells only), settings checked."""
-    return report.checked_annual_well_report(_production(spark, tables_dir), _completions(spark, tables_dir))
+    """The default yearly report (2020-2023, producing wells only), settings checked.
+
+    The report is published as a dated version of CSV folders, one for each
+    year, and then its manifest; the rows are those of the files.
+    """
+    root, now = run_dir(spark, "annual_well_report"), _now()
+    production, completions = _production(spark, tables_dir), _completions(spark, tables_dir)
+    inputs = stages.table_year_hashes(cleaning.select_years(production, DEFAULT_YEARS), production.columns)
+    stages.run_report(spark, production, completions, inputs, stages.stage_manifests_of(spark, root, "export"), root, now)
+    return csv_export.read_csv_by_year(spark, versions.data_dir(root, versions.stamp_of(now)), _report(spark, tables_dir).schema)
 
 
 def clean_completions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,7 +266,7 @@ def well_location_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_fanout_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wells repeated within a year of the default report."""
-    return analytics.report_fanout_wells(annual_well_report(spark, tables_dir))
+    return analytics.report_fanout_wells(_report(spark, tables_dir))
 
 
 def top_wells_by_boe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,8 +395,10 @@ def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_revision_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Production with restated rows merged to their latest revision."""
-    return revisions.latest_revisions(_production(spark, tables_dir))
+    """Merge production into a stored table that keeps the latest revision of restated rows; that table."""
+    root = run_dir(spark, "latest_revision_upsert")
+    loads.upsert_latest_revisions(spark, _production(spark, tables_dir), root, _now())
+    return loads.stored_production(spark, root)
 
 
 def year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,8 +483,12 @@ def archive_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_if_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current archive hashes against the newest archive-stage manifest."""
-    return versions.archive_changes(read_table(spark, tables_dir, "archives"), read_table(spark, tables_dir, "manifest_files"))
+    """Land all archives anew if their hashes differ from the newest archive-stage manifest; the comparison."""
+    archives, manifest_files = read_table(spark, tables_dir, "archives"), read_table(spark, tables_dir, "manifest_files")
+    root = run_dir(spark, "refresh_if_changed")
+    nothing = spark.createDataFrame([], EXTRACTED_FILES_SCHEMA)
+    stages.run_landing(spark, archives, nothing, manifest_files, root, _now(), database_dir=f"{root}/databases")
+    return versions.archive_changes(archives, manifest_files)
 
 
 def land_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -489,7 +507,7 @@ def land_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_csv_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the default report as CSV folders per year and read them back."""
-    rep = annual_well_report(spark, tables_dir)
+    rep = _report(spark, tables_dir)
     out = run_dir(spark, "export_csv_by_year")
     csv_export.export_csv_by_year(rep, out)
     return csv_export.read_csv_by_year(spark, out, rep.schema)
@@ -509,7 +527,10 @@ def write_parquet_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_parquet_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored production of all years in the fixed schema."""
+    """Stored production of all years in the fixed schema; years stored with other types are widened."""
+    path = table_path(tables_dir, "production")
+    if store.is_stored_by_year(spark, path):
+        return store.scan_parquet_by_year(spark, path, PRODUCTION_SCHEMA)
     return store.cast_to_schema(_production(spark, tables_dir), PRODUCTION_SCHEMA)
 
 
@@ -524,7 +545,7 @@ def _landed(tables_dir: str, name: str) -> str:
 def stream_well_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well summaries kept current from a stream of production files."""
     out = run_dir(spark, "stream_well_summary")
-    stream = streams.read_production_stream(spark, _landed(tables_dir, "production"))
+    stream = streams.read_production_stream(spark, _landed(tables_dir, "production"), base=tables_dir)
     streams.start_well_summary_stream(spark, stream, out, f"{out}/_checkpoint").awaitTermination()
     return streams.current_wells(spark, out)
 
@@ -532,7 +553,7 @@ def stream_well_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_operator_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operator totals kept current from a stream of production files."""
     out = run_dir(spark, "stream_operator_totals")
-    stream = streams.read_production_stream(spark, _landed(tables_dir, "production"))
+    stream = streams.read_production_stream(spark, _landed(tables_dir, "production"), base=tables_dir)
     q = streams.start_well_summary_stream(spark, stream, out, f"{out}/_checkpoint", with_operator_totals=True)
     q.awaitTermination()
     return streams.current_operator_totals(spark, out)
@@ -541,7 +562,7 @@ def stream_operator_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for late production rows from a stream of production files."""
     out = run_dir(spark, "stream_late_revisions")
-    stream = streams.read_production_stream(spark, _landed(tables_dir, "production"))
+    stream = streams.read_production_stream(spark, _landed(tables_dir, "production"), base=tables_dir)
     streams.start_late_revision_alerts(stream, f"{out}/alerts", f"{out}/_checkpoint").awaitTermination()
     return streams.read_batches(
         spark, f"{out}/alerts",
@@ -580,27 +601,21 @@ def convert_databases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the stored manifest entries twice and list every kept version.
+    """Publish the manifest entries known before the newest manifest, then all of them; every kept version.
 
-    The second publication replaces the first as current; both stay, each
-    with its manifest. Returns (version, rows) read back from the store.
+    The second version replaces the first as current, and is written only if it
+    differs. Both stay, each with its manifest. Returns (version, rows) read back from the store.
     """
-    root = run_dir(spark, "publish_version")
-    entries = manifests.manifest_entries(read_table(spark, tables_dir, "manifest_files"))
-    first, second = _now(), _now() + datetime.timedelta(seconds=1)
-    for t in (first, second):
-        versions.publish_version(root, versions.stamp_of(t), entries, entries.select("sha256", "year"))
-    kept = versions.committed_versions(spark, root)
-    frames = [
-        spark.read.parquet(versions.data_dir(root, v)).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(v).alias("version"), "rows"
-        )
-        for v in kept
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    root, now = run_dir(spark, "publish_version"), _now()
+    files = read_table(spark, tables_dir, "manifest_files")
+    entries = manifests.manifest_entries(files)
+    earlier = entries.where(F.col("written_at") < files.agg(F.max("written_at")).scalar())
+    for step, known in enumerate((earlier, entries)):
+        if versions.is_changed(versions.hash_changes(known, stages.stage_manifests_of(spark, root, "listing"), "listing")):
+            versions.publish_version(root, versions.stamp_of(now + datetime.timedelta(seconds=step)), known, known.select("sha256", "year"))
+    stored = spark.read.schema(entries.schema).parquet(*[versions.data_dir(root, v) for v in versions.committed_versions(spark, root)])
+    version = F.regexp_extract("_metadata.file_path", "version=([^/]+)/", 1)
+    return stored.groupBy(version.alias("version")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def run_all_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -714,6 +729,6 @@ def report_changes_since(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_completion_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history of completion records, kept current from a stream of snapshots."""
     out = run_dir(spark, "stream_completion_history")
-    stream = streams.read_parquet_stream(spark, _landed(tables_dir, "completions"), COMPLETIONS_SCHEMA)
+    stream = streams.read_parquet_stream(spark, _landed(tables_dir, "completions"), COMPLETIONS_SCHEMA, base=tables_dir)
     completion_streams.start_completion_history(stream, f"{out}/records", f"{out}/_checkpoint").awaitTermination()
     return completion_streams.current_completion_history(spark, f"{out}/records")

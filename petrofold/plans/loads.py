@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrofold.columns import PRODUCTION_SCHEMA
+from petrofold.operators.cleaning import with_api_number
 from petrofold.operators.quality import production_row_quarantine, quarantine_reasons
 from petrofold.operators.revisions import latest_revisions
 from petrofold.plans.stages import table_year_hashes
@@ -53,11 +54,19 @@ def upsert_latest_revisions(
         rows = stored.unionByName(rows)
     merged = latest_revisions(rows).drop("API_num")
     cols = list(PRODUCTION_SCHEMA.fieldNames())
-    new_hashes = table_year_hashes(merged, cols)
-    if current is not None:
-        old_hashes = table_year_hashes(stored, cols)
-        if new_hashes.subtract(old_hashes).isEmpty() and old_hashes.subtract(new_hashes).isEmpty():
-            return None
     stamp = stamp_of(run_time)
+    if current is None:
+        publish_version(root, stamp, merged, lambda stored: table_year_hashes(stored, cols), partition_by=["report_year"])
+        return stamp
+    new_hashes = table_year_hashes(merged, cols)
+    old_hashes = table_year_hashes(stored, cols)
+    if new_hashes.subtract(old_hashes).isEmpty() and old_hashes.subtract(new_hashes).isEmpty():
+        return None
     publish_version(root, stamp, merged, new_hashes, partition_by=["report_year"])
     return stamp
+
+
+def stored_production(spark: SparkSession, root: str) -> DataFrame:
+    """The newest committed version of the production table under ``root``, with each row's well id."""
+    stored = spark.read.schema(PRODUCTION_SCHEMA).parquet(data_dir(root, latest_version(spark, root)))
+    return with_api_number(stored.select(*PRODUCTION_SCHEMA.fieldNames()))

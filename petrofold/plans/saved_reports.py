@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from petrofold.columns import COMPLETIONS_FILL, COMPLETIONS_KEEP, MEASURES, PRODUCTION_FILL, PRODUCTION_KEEP
 from petrofold.operators.settings import validate_settings
@@ -23,7 +24,8 @@ def report_for_setting(production: DataFrame, completions: DataFrame, setting: R
 
     Null lists stand for the defaults and null years for all. Columns outside
     a keep list are null throughout; kept columns that the report lacks still
-    tell rows apart. Measures that are not filled are null in the report.
+    tell rows apart. Measures that are not filled are null in the report. Only
+    texts and numbers can be filled; a date in the fill list stays null.
     """
     keep, fill = list(setting.production_keep or PRODUCTION_KEEP), list(PRODUCTION_FILL if setting.production_fill is None else setting.production_fill)
     described = list(setting.completions_keep or COMPLETIONS_KEEP)
@@ -37,7 +39,7 @@ def report_for_setting(production: DataFrame, completions: DataFrame, setting: R
         setting.producing_only,
         production_keep=[*PRODUCTION_KEEP, *extra],
         completions_keep=[*COMPLETIONS_KEEP, *more],
-        completions_fill=[c for c in filled if c in completions.columns],
+        completions_fill=[c for c in filled if c in completions.columns and isinstance(completions.schema[c].dataType, (StringType, NumericType))],
     )
     return rep.drop(*more).withColumns({c: F.lit(None).cast("double") for c in MEASURES if c not in fill})
 

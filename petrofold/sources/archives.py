@@ -10,7 +10,6 @@ one archive per row, on the executors.
 from __future__ import annotations
 
 import hashlib
-import io
 import lzma
 import uuid
 import zipfile
@@ -115,36 +114,56 @@ CHECK_SCHEMA = T.StructType(
 )
 
 
-def read_zip(content: bytes | None) -> list[tuple[str, bytes]] | None:
-    """Members of a zip as (name, bytes), or None unless every member checks out.
+_CHUNK = 1 << 20
+_UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError)
+
+
+def zip_listing(content: pa.Buffer | None) -> list[tuple[str, int, str]] | None:
+    """Name, length and SHA-256 of each member of a zip, or None unless every member checks out.
 
     A zip is readable when its central directory parses and every member
     decompresses with a matching CRC; an encrypted member makes it unreadable.
+    Members are read piece by piece, so their size doesn't matter.
     """
-    if not content:
+    if content is None or not content.size:
         return None
+    listed = []
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            return [(info.filename, zf.read(info)) for info in zf.infolist() if not info.is_dir()]
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError):
+        with zipfile.ZipFile(pa.BufferReader(content)) as archive:
+            for info in archive.infolist():
+                if info.is_dir():
+                    continue
+                digest, length = hashlib.sha256(), 0
+                with archive.open(info) as member:
+                    while piece := member.read(_CHUNK):
+                        digest.update(piece)
+                        length += len(piece)
+                listed.append((info.filename, length, digest.hexdigest()))
+    except _UNREADABLE:
         return None
+    return listed
+
+
+def _members(content: pa.Buffer) -> Iterator[bytes]:
+    """The bytes of each member of a readable zip, one after the other."""
+    with zipfile.ZipFile(pa.BufferReader(content)) as archive:
+        for info in archive.infolist():
+            if not info.is_dir():
+                yield archive.read(info)
 
 
 def _unpack_batches(batches: Iterator[pa.RecordBatch], with_content: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        out = {"archive_path": [], "member": [], "length": [], "sha256": [], "content": []}
-        for path, content in zip(paths, contents):
-            for rows in out.values():
-                rows.clear()
-            for name, data in read_zip(content) or ():
-                out["archive_path"].append(path)
-                out["member"].append(name)
-                out["length"].append(len(data))
-                out["sha256"].append(hashlib.sha256(data).hexdigest())
-                out["content"].append(data if with_content else None)
-            yield pa.RecordBatch.from_pydict(out, schema=_MEMBER_ARROW)
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            content = content.as_buffer()
+            listed = zip_listing(content) or []
+            if not with_content:
+                rows = [(path, *member, None) for member in listed]
+                yield pa.RecordBatch.from_pylist([dict(zip(_MEMBER_ARROW.names, row)) for row in rows], schema=_MEMBER_ARROW)
+                continue
+            # A batch for each member, so that only one is held at a time.
+            for member, data in zip(listed, _members(content) if listed else ()):
+                yield pa.RecordBatch.from_pylist([dict(zip(_MEMBER_ARROW.names, (path, *member, data)))], schema=_MEMBER_ARROW)
 
 
 _MEMBER_ARROW = pa.schema(
@@ -172,17 +191,10 @@ def unpack_archives(archives: DataFrame, with_content: bool = True) -> DataFrame
 
 def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        lengths = batch.column("length").to_pylist()
-        contents = batch.column("content").to_pylist()
-        readable, members = [], []
-        for content in contents:
-            m = read_zip(content)
-            readable.append(m is not None)
-            members.append(None if m is None else [name for name, _ in m])
-        yield pa.RecordBatch.from_pydict(
-            {"path": paths, "length": lengths, "readable": readable, "members": members}, schema=_CHECK_ARROW
-        )
+        found = [zip_listing(content.as_buffer()) for content in batch.column("content")]
+        members = [None if listed is None else [name for name, _, _ in listed] for listed in found]
+        columns = [batch.column("path"), batch.column("length"), pa.array([m is not None for m in members]), pa.array(members, pa.list_(pa.string()))]
+        yield pa.RecordBatch.from_arrays(columns, schema=_CHECK_ARROW)
 
 
 _CHECK_ARROW = pa.schema(

@@ -6,8 +6,9 @@ inputs in a manifest, one JSON text per file:
     {"<sha256>": {"year": 2023, "timestamp": "2024-03-01T10:00:00",
                   "path": "...", "db_path": "...", ...}, ...}
 
-Manifests are read as whole texts and parsed with ``from_json``; bodies that
-are not a JSON object (empty, cut off) parse to null and are set aside.
+Manifests are read as whole texts. A body counts if all of it is one JSON
+object; others (empty, cut off, with text after the object) are set aside.
+Each entry is parsed on its own, so an odd one costs no other.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ ENTRY_TYPE = T.StructType(
     [T.StructField("year", T.StringType()), T.StructField("timestamp", T.StringType())]
     + [T.StructField(f, T.StringType()) for f in PATH_FIELDS]
 )
-BODY_TYPE = T.MapType(T.StringType(), ENTRY_TYPE)
 
 # Timestamps are written with microseconds, ISO style, no time zone.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -34,7 +34,12 @@ ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 def parse_bodies(manifest_files: DataFrame) -> DataFrame:
     """Add ``entries``: the parsed body, or null when it is not a JSON object."""
-    return manifest_files.withColumn("entries", F.from_json("body", BODY_TYPE, {"mode": "PERMISSIVE"}))
+    # The reader stops at an object's end. Inside a list and before another field, what follows it is read, too.
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<map<string, string>>", strict)
+    field = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit(',"end":1}')), "body map<string, string>, end int", strict)
+    entries = F.transform_values(field["body"], lambda _, entry: F.from_json(entry, ENTRY_TYPE))
+    return manifest_files.withColumn("entries", F.when((F.size(listed) == 1) & (field["end"] == 1), entries))
 
 
 def invalid_manifests(manifest_files: DataFrame) -> DataFrame:
@@ -145,7 +150,7 @@ def stage_changes(manifest_files: DataFrame) -> DataFrame:
         "stage",
         "latest_path",
         "previous_path",
-        F.when(F.col("previous_path").isNull(), F.size(lk)).otherwise(added).cast("long").alias("added"),
+        F.when(F.col("previous_path").isNull(), F.size(F.array_distinct(lk))).otherwise(added).cast("long").alias("added"),
         F.when(F.col("previous_path").isNull(), F.lit(0)).otherwise(removed).cast("long").alias("removed"),
         (F.col("previous_path").isNull() | (added + removed > 0)).alias("changed"),
     )

@@ -32,6 +32,7 @@ from petrofold.operators.cleaning import fill_null_zero, keep_columns
 from petrofold.operators.revisions import late_rows
 from petrofold.operators.rollup import finish_wells, well_aggregates
 from petrofold.sources.archives import corrupt_archives, unpack_archives
+from petrofold.sources.store import parquet_if_present
 
 WELL_KEY = ("report_year", "API_num")
 
@@ -51,19 +52,25 @@ def read_parquet_stream(
     folder: str,
     schema,
     max_files_per_trigger: int | None = None,
+    base: str | None = None,
 ) -> DataFrame:
-    """Parquet files landing in ``folder`` (a path or pattern) as a stream."""
+    """Parquet files landing in ``folder`` (a path or pattern) as a stream.
+
+    Where ``folder`` is a pattern, ``base`` names a folder above it, so that columns stored in folder names are found.
+    """
     reader = spark.readStream.schema(schema)
+    if base:
+        reader = reader.option("basePath", base)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
 def read_production_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, base: str | None = None
 ) -> DataFrame:
     """Production Parquet files as a stream, with the fixed schema."""
-    return read_parquet_stream(spark, folder, PRODUCTION_SCHEMA, max_files_per_trigger)
+    return read_parquet_stream(spark, folder, PRODUCTION_SCHEMA, max_files_per_trigger, base)
 
 
 def well_state_updates(
@@ -97,7 +104,9 @@ def _committed_snapshot(spark: SparkSession, log_dir: str) -> tuple[int, str] |
     """(batch id covered, folder) of the newest committed well-log snapshot, or None."""
     try:
         marks = spark.read.text(f"{log_dir}/snapshot_marks")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = marks.orderBy(F.col("upto").desc()).select("upto", "value").first()
     return None if row is None else (int(row.upto), row.value)
@@ -112,16 +121,11 @@ def current_wells(spark: SparkSession, log_dir: str, years: DataFrame | None = N
     """
     cols = list(WELL_SUMMARY_COLUMNS)
     snapshot = _committed_snapshot(spark, log_dir)
-    try:
-        log = spark.read.parquet(f"{log_dir}/wells")
-    except AnalysisException:
-        # Nothing has arrived yet.
-        return spark.createDataFrame([], WELL_SUMMARY_SCHEMA)
+    log = parquet_if_present(spark, f"{log_dir}/wells", f"{WELL_SUMMARY_SCHEMA}, batch_id int")
     if snapshot is not None:
         upto, folder = snapshot
         snap = spark.read.parquet(folder).withColumn("batch_id", F.lit(upto))
         log = log.filter(F.col("batch_id") > upto).unionByName(snap.select(*log.columns))
-    log = log.distinct()
     if years is not None:
         wanted = years.agg(F.collect_set("report_year")).scalar()
         log = log.filter(F.array_contains(wanted, F.col("report_year")))
@@ -145,12 +149,10 @@ def compact_wells(spark: SparkSession, log_dir: str, upto: int) -> None:
 
 def current_operator_totals(spark: SparkSession, log_dir: str) -> DataFrame:
     """Per report year, the operator totals of the newest batch that rewrote that year."""
-    try:
-        log = spark.read.parquet(f"{log_dir}/operators").distinct()
-    except AnalysisException:
-        return spark.createDataFrame([], OPERATOR_TOTALS_SCHEMA)
+    log = parquet_if_present(spark, f"{log_dir}/operators", f"{OPERATOR_TOTALS_SCHEMA}, batch_id int")
     newest = log.groupBy("report_year").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, ["report_year", "batch_id"], "left_semi").drop("batch_id")
+    # A replayed batch can differ in the last bits of its sums; one row stands for each operator.
+    return log.join(newest, ["report_year", "batch_id"], "left_semi").dropDuplicates(["report_year", "operator_num"]).drop("batch_id")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, by_year: bool = False) -> None:
@@ -240,11 +242,8 @@ def read_batches(spark: SparkSession, path: str, schema: str, drop_replays: bool
     are dropped; sinks whose rows may repeat legitimately rely on Spark's
     file sink log instead.
     """
-    try:
-        df = spark.read.parquet(path)
-        return df.drop("batch_id").distinct() if drop_replays else df
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    df = parquet_if_present(spark, path, schema)
+    return df.drop("batch_id").distinct() if drop_replays else df
 
 
 __all__ = [

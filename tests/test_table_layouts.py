@@ -6,15 +6,19 @@ import datetime
 import io
 import os
 import zipfile
+from hashlib import sha256
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from petrofold import jobs
 from petrofold.columns import PRODUCTION_SCHEMA
 from petrofold.functions.ids import is_standard_api
 from petrofold.plans.report import affected_years
-from petrofold.sources.archives import read_zip
+from petrofold.sources.archives import zip_listing
 from petrofold.sources.store import scan_parquet_by_year
+from tests.compare import normalized
 
 
 @pytest.mark.parametrize("files", [None, 3])
@@ -29,6 +33,27 @@ def test_streams_read_both_layouts(spark, data_root, scratch_dir, files):
     assert jobs.stream_archive_intake(spark, tables).count() == jobs.unpack_archives(spark, tables).select("archive_path", "member").distinct().count() > 0
 
 
+def test_tables_stored_by_year(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.001")
+    for name in ("production", "completions"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.partitionBy("report_year").parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (jobs.stream_well_summary, jobs.stream_operator_totals, jobs.stream_late_revisions, jobs.stream_completion_history):
+        expected = job(spark, tables)
+        assert normalized(map(tuple, job(spark, scratch_dir).select(*expected.columns).collect())) == normalized(map(tuple, expected.collect()))
+
+
+def test_years_stored_with_other_types_are_widened(spark, data_root, scratch_dir):
+    production = spark.read.parquet(f"{data_root}/sf0.001/production.parquet")
+    for year in (2020, 2021):
+        rows = production.where(F.col("report_year") == year).drop("report_year")
+        rows = rows if year == 2020 else rows.withColumns({"Prod_days": F.col("Prod_days").cast("double"), "gas_prod": F.col("gas_prod").cast("int")}).drop("water_prod")
+        rows.write.parquet(f"{scratch_dir}/production.parquet/report_year={year}")
+    found = jobs.scan_parquet_by_year(spark, scratch_dir)
+    assert [(f.name, f.dataType) for f in found.schema] == [(f.name, f.dataType) for f in PRODUCTION_SCHEMA]
+    days = {year: production.where(F.col("report_year") == year).agg(F.sum("Prod_days")).first()[0] for year in (2020, 2021)}
+    assert {r.report_year: r.days for r in found.groupBy("report_year").agg(F.sum("Prod_days").alias("days")).collect()} == days
+
+
 def test_damaged_zips_are_unreadable():
     # Made-up content; one byte of the packed data is flipped, then a member is marked as encrypted.
     buffer = io.BytesIO()
@@ -40,7 +65,8 @@ def test_damaged_zips_are_unreadable():
     locked = bytearray(good)
     locked[6] |= 1
     locked[good.index(b"PK\x01\x02") + 8] |= 1
-    assert read_zip(good) and read_zip(bytes(flipped)) is None and read_zip(bytes(locked)) is None
+    assert zip_listing(pa.py_buffer(good)) == [("a.mdb", 5000, sha256(b"well data " * 500).hexdigest())]
+    assert zip_listing(pa.py_buffer(bytes(flipped))) is None and zip_listing(pa.py_buffer(bytes(locked))) is None and zip_listing(None) is None
 
 
 def test_ids_with_a_final_newline_are_not_standard(spark):
