@@ -1,7 +1,8 @@
 """Benchmark passages in training texts, found by spaced seeds.
 
 A seed hashes the words of a short window under a mask that leaves some of
-them out, so it still matches where such a word was replaced. Seeds of the
+them out, so it still matches where such a word was replaced. Short items have
+shorter masks, and the shortest are looked up by all of their words. Seeds of the
 texts are joined to those of the benchmark items. Each hit says how text and
 item would lie side by side; the words of both are then compared along that
 line, and the stretch with the best balance of equal and replaced words counts.
@@ -25,16 +26,24 @@ from pyspark.sql import functions as F
 from petrofold.llm.blocks import mix, text_blocks, words
 from petrofold.session import run_dir
 
-# 1: the word counts, 0: it may differ.
-MASKS = ("1101011", "11100101", "110010011")
 LEAKED_WORDS = 12
+# Items of up to LEAKED_WORDS words must stand as a whole; from this length on, one of their words may be replaced.
+TOLERANT_WORDS = 7
+# 1: the word counts, 0: it may differ. Each mask serves items of the given numbers of words. The one for
+# short items finds those with a replaced word wherever that stands.
+MASKS = {
+    "1101011": (13, 1 << 31), "11100101": (13, 1 << 31), "110010011": (13, 1 << 31),
+    "11011": (5, 12), "1111": (4, 4), "111": (3, 3), "11": (2, 2), "1": (1, 1),
+}
 REPLACED_COST = 2
 _FILTER_BITS = 24
 
 
-def _seeds(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask, the seeds of all windows inside one text and the index of each window's first word."""
+def _seeds(hashes: np.ndarray, first: np.ndarray, used_masks: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each mask in use, the seeds of all windows inside one text and the index of each window's first word."""
     for number, mask in enumerate(MASKS):
+        if number not in used_masks:
+            continue
         count = np.maximum(np.diff(first) - len(mask) + 1, 0)
         begin = np.arange(count.sum()) + np.repeat(first[:-1] - np.cumsum(count) + count, count)
         seed = np.full(len(begin), number, np.uint64)
@@ -51,8 +60,11 @@ def _bits(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         found = words(block.column("text"))
-        hashes, text = found.hashes(), found.text
-        for seed, begin in _seeds(hashes, found.first):
+        hashes, text, size = found.hashes(), found.text, np.diff(found.first)
+        for number, (low, high) in enumerate(MASKS.values()):
+            (seed, begin), = _seeds(hashes, found.first, [number])
+            serves = (size[text[begin]] >= low) & (size[text[begin]] <= high)
+            seed, begin = seed[serves], begin[serves]
             item = text[begin]
             yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), block.column("item_id").cast(pa.int64()).take(pa.array(item)), pa.array(begin - found.first[item])], ["seed", "item_id", "place"])
 
@@ -79,15 +91,25 @@ def longest_match(text: np.ndarray, item: np.ndarray, shift: int) -> int:
     return int(equal[begin:end].sum())
 
 
+def shared_words(text: np.ndarray, item: np.ndarray, shift: int) -> int:
+    """Equal words of an item beside ``text`` at ``shift``, or 0 if too few for a leak.
+
+    A long item needs ``LEAKED_WORDS`` in one stretch; a short one all of its words, or all but one.
+    """
+    if len(item) > LEAKED_WORDS:
+        equal = longest_match(text, item, shift)
+        return equal if equal >= LEAKED_WORDS else 0
+    if shift < 0 or shift + len(item) > len(text):
+        return 0
+    equal = int((text[shift : shift + len(item)] == item).sum())
+    return equal if equal >= len(item) - (len(item) >= TOLERANT_WORDS) else 0
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = zip(*(batch.column(c).to_pylist() for c in ("words", "item", "shift")))
-        sizes, equal = [], []
-        for text, item, shift in rows:
-            item = np.frombuffer(item, np.uint64)
-            sizes.append(len(item))
-            equal.append(longest_match(np.frombuffer(text, np.uint64), item, shift))
-        leaked = pa.array(np.array(equal) >= np.minimum(LEAKED_WORDS, sizes)) if equal else pa.array([], pa.bool_())
+        equal = [shared_words(np.frombuffer(text, np.uint64), np.frombuffer(item, np.uint64), shift) for text, item, shift in rows]
+        leaked = pa.array([n > 0 for n in equal], pa.bool_())
         kept = pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "key", "item_id")), pa.array(equal, pa.int64())], ["doc_id", "key", "item_id", "equal_words"])
         yield kept.filter(leaked)
 
@@ -97,8 +119,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Columns: doc_id, key (MD5 of the text), item_id and equal_words, one row for
     each document and item with at least ``LEAKED_WORDS`` equal words in one
-    stretch (all words of a shorter item). Words are compared in lower case. Null and empty texts, and items shorter than the shortest mask,
-    match nothing; documents that repeat are listed once.
+    stretch (a shorter item: all words, or all but one from ``TOLERANT_WORDS`` on). Words are
+    compared in lower case. Null and empty texts and items match nothing; documents that repeat are listed once.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "contamination")
@@ -106,7 +128,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items.mapInArrow(_item_seeds, "seed long, item_id long, place long").distinct().write.parquet(os.path.join(folder, "seeds"))
     items.mapInArrow(_item_words, "item_id long, item binary").distinct().write.parquet(os.path.join(folder, "items"))
     seeds, items = (spark.read.parquet(os.path.join(folder, x)) for x in ("seeds", "items"))
-    reach = (items.select(F.max(F.octet_length("item"))).first()[0] or 0) // 8
+    lengths = F.octet_length("item") / 8
+    used = [lengths.between(low, high) for low, high in MASKS.values()]
+    reach, *served = items.select(F.max(lengths), *[F.max(u) for u in used]).first()
+    reach, used_masks = int(reach or 0), [number for number, any_item in enumerate(served) if any_item]
 
     # The filter is sent as the numbers of its non-empty bytes, at most 2 ** 21 rows.
     bits = seeds.select(F.explode(F.array(F.shiftrightunsigned("seed", 64 - _FILTER_BITS), F.col("seed").bitwiseAND((1 << _FILTER_BITS) - 1))).alias("bit"))
@@ -123,8 +148,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for block in text_blocks(batches):
             found = words(block.column("text"))
             hashes = found.hashes()
-            seed, begin = [], []
-            for s, b in _seeds(hashes, found.first):
+            seed, begin = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for s, b in _seeds(hashes, found.first, used_masks):
                 high, low = _bits(s)
                 left = np.flatnonzero(maybe(high))
                 left = left[maybe(low[left])]
@@ -165,6 +190,6 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents whose text holds no benchmark item, with all their columns."""
-    leaked = leaked_items(docs, benchmark).select(F.col("key").alias("_key")).distinct()
-    keyed = docs.withColumn("_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
-    return keyed.join(leaked, "_key", "left_anti").select(*[keyed[c] for c in docs.columns])
+    leaked = leaked_items(docs, benchmark).select("key").distinct()
+    keyed = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key"))
+    return keyed.join(leaked, "key", "left_anti").select("row.*")

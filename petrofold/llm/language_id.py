@@ -100,8 +100,9 @@ def mixtures(likely: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
     rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
     best, value, chosen = share, np.full(len(first), -np.inf), np.zeros(len(first), int)
     for size in range(1, likely.shape[1] + 1):
-        # No mixture's log likelihood is above 0, so other texts cannot gain from this size or a larger one.
-        may_gain = -size * np.log(count + 1) > value
+        # A set grows while that improves the penalised likelihood. No mixture's log likelihood is above 0,
+        # so some texts cannot gain from this size.
+        may_gain = (chosen == size - 1) & (-size * np.log(count + 1) > value)
         at, words_of = np.flatnonzero(may_gain), count[may_gain]
         if not len(at):
             break

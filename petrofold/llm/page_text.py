@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,7 +36,8 @@ _SILENT = "script|style|title|template|textarea|select|iframe|object|noscript"
 _NOT_DRAWN = (
     "b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|nobr|ol|p|pre|ruby|s|small|span|strong|strike|sub|sup|table|tt|u|ul|var"
 )
-_ATTRIBUTES = r"(?:\"[^\"]*\"|'[^']*'|[^>\"'])*"
+# A quote opens a value only right after the equals sign; elsewhere it is a character like others.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+"
 _DRAWING = (
     rf"<svg(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|>(?:[^<]++|<!--.*?-->|<foreignObject(?=[\s>]).*?</foreignObject\s*>|<(?!/svg|/?(?:{_NOT_DRAWN})[\s/>]))*+(?:</svg\s*>)?)"
 )
@@ -67,19 +69,44 @@ class Element(NamedTuple):
     depth: int
 
 
+_BROKEN_TAG = re.compile(r"<[a-z/!?].*\Z", re.S | re.I)
+
+
+def _is_open(found: re.Match) -> bool:
+    """Whether a comment, drawing or silent element still lacks its end."""
+    text = found[0].lower()
+    if text.startswith("<!--"):
+        return not text.endswith("-->")
+    name = found[1] or ("svg" if text.startswith("<svg") else "")
+    return bool(name) and not re.search(rf"</{name}\s*>\Z", text, re.I) and not (name == "svg" and text.endswith("/>"))
+
+
+class _Block:
+    """An open block element and the inline elements that are open right inside it."""
+
+    def __init__(self, tag: str, element: int):
+        self.tag, self.element = tag, element
+        self.inline: list[str] = []
+        self.open: Counter[str] = Counter()
+
+
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
-    """Block elements in page order, and the page's blocks of text: element, text, characters inside links."""
+    """Block elements in page order, and the page's blocks of text: element, text, characters inside links.
+
+    Each tag is opened and closed once, so the time follows the page's length however its tags are nested.
+    """
     elements = [Element(-1, "", set(), 0)]
     blocks: list[tuple[int, str, int]] = []
-    open_tags: list[tuple[str, int]] = [("", 0)]
+    stack = [_Block("", 0)]
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
-    linked = at = 0
+    linked = links = at = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            blocks.append((open_tags[-1][1], text, min(linked, len(text))))
+            blocks.append((stack[-1].element, text, min(linked, len(text))))
         pieces.clear()
         linked = 0
 
@@ -88,45 +115,61 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
         if raw:
             text = html.unescape(raw)
             pieces.append(text)
-            if any(tag == "a" for tag, _ in open_tags):
+            if links:
                 linked += len(text)
 
-    for found in _MARKUP.finditer(page):
+    def close_block() -> str:
+        nonlocal links
+        block = stack.pop()
+        opened[block.tag] -= 1
+        links -= block.open["a"]
+        return block.tag
+
+    # After the last bracket there are no tags but one that is broken off.
+    last = page.rfind(">") + 1
+    for found in _MARKUP.finditer(page, 0, last):
         say(page[at : found.start()])
         at = found.end()
+        if at == last and _is_open(found):
+            at = len(page)
         tag = (found[3] or "").lower()
         if not tag or tag == "head":
             continue
         inline = tag in INLINE
         if found[2]:
-            place = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
-            if not inline:
-                flush()
-            elif any(t not in INLINE for t, _ in open_tags[place:]):
-                place = 0
-            if place:
-                del open_tags[place:]
+            if inline:
+                block = stack[-1]
+                if block.open[tag]:
+                    while (done := block.inline.pop()) != tag:
+                        block.open[done] -= 1
+                        links -= done == "a"
+                    block.open[tag] -= 1
+                    links -= tag == "a"
+                continue
+            flush()
+            if opened[tag]:
+                while close_block() != tag:
+                    pass
             continue
         if inline:
             if tag == "br":
                 pieces.append(" ")
             elif tag not in VOID:
-                open_tags.append((tag, open_tags[-1][1]))
+                stack[-1].inline.append(tag)
+                stack[-1].open[tag] += 1
+                links += tag == "a"
             continue
         flush()
-        ended = ENDS.get(tag, set()) | {"p"}
-        for i in range(len(open_tags) - 1, 0, -1):
-            if open_tags[i][0] in ended:
-                del open_tags[i:]
-                break
-            if open_tags[i][0] not in INLINE and open_tags[i][0] != "p":
-                break
+        if stack[-1].tag in ENDS.get(tag, set()) | {"p"}:
+            close_block()
         if tag not in VOID:
             names = {x.lower() for m in _NAMES.finditer(found[4]) for x in _PART.findall(m[1] or m[2] or m[3] or "")}
-            parent = open_tags[-1][1]
+            parent = stack[-1].element
             elements.append(Element(parent, tag, names, elements[parent].depth + 1))
-            open_tags.append((tag, len(elements) - 1))
-    say(page[at:])
+            stack.append(_Block(tag, len(elements) - 1))
+            opened[tag] += 1
+    say(page[at:last])
+    say(_BROKEN_TAG.sub("", page[max(at, last) :]))
     flush()
     return elements, blocks
 
@@ -222,7 +265,10 @@ def learn_elements(pages: DataFrame, limit: int = TRAINING_PAGES) -> list[Tree]:
                 rows, label = rows[told], (rows[told, 3] == 0).astype(float)
                 yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(rows.tolist(), pa.list_(pa.float64()))], ["label", "row"])
 
-    chosen = pages.select("html").where("html is not null").orderBy(F.xxhash64("html")).limit(limit)
+    # Pages are chosen by their hashes alone; only then do those few travel.
+    hashed = pages.select("html", F.xxhash64("html").alias("hash")).where("html is not null")
+    least = hashed.select("hash").distinct().orderBy("hash").limit(limit)
+    chosen = hashed.join(least, "hash").groupBy("hash").agg(F.first("html").alias("html")).select("html")
     found = chosen.mapInArrow(describe, "label double, row array<double>").toPandas()
     if found.empty:
         return []

@@ -143,7 +143,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, kind: str =
         if ids:
             yield flush()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return ordered.mapInArrow(write, "part long, ids long")
 
 

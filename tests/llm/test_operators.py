@@ -121,10 +121,25 @@ def test_leaks_tolerate_replaced_words(spark, docs, empty):
     benchmark = spark.createDataFrame([(1, item), (2, _made_up(53, 25)), (3, None), (4, "a b")], "item_id long, text string")
     leaks = contamination.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
     assert {(r.doc_id, r.item_id, r.equal_words) for r in leaks} == {(21, 1, 30), (22, 1, 29)}
-    assert contamination.without_leaks(docs, benchmark).count() == docs.count()
+    named = docs.withColumnsRenamed({"score": "_key"})
+    assert sorted(map(repr, contamination.without_leaks(named, benchmark).collect())) == sorted(map(repr, named.collect()))
     assert contamination.leaked_items(empty, benchmark).isEmpty()
 
 
+def test_short_items_are_found(spark):
+    items = {n: _made_up(500 + n, n).split() for n in range(1, 14)}
+    rows, expected = [], set()
+    for n, item in items.items():
+        for at in (None, *range(n)):
+            words = [w if i != at else "other" for i, w in enumerate(item)]
+            rows.append((len(rows), " ".join(["before", *words, "after"])))
+            if at is None or n >= contamination.TOLERANT_WORDS and n <= contamination.LEAKED_WORDS:
+                expected.add((len(rows) - 1, n, n - (at is not None)))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = {tuple(r) for r in contamination.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).select("doc_id", "item_id", "equal_words").collect()}
+    assert {x for x in found if x[1] < 13} == {x for x in expected if x[1] < 13} and (max(i for i, n, _ in expected if n == 13), 13, 13) in found
+
+
 def test_fingerprints_follow_edits(spark):
     text = _made_up(3, 300)
     half = text[: len(text) // 2] + _made_up(4, 150)
@@ -217,6 +232,12 @@ def test_page_text(spark):
     [
         ("<html><head><title>T</title><meta charset=utf-8><style>p {}</style><body><p>One<p>Two", ["One", "Two"]),
         ("<head><script>1<2</script><link href=x><p>One</p><header>Two</header>", ["One", "Two"]),
+        ("<p title=it's>One</p><p>it's two</p>", ["One", "it's two"]),
+        ('<p><a href="x"">One</a> and <b title="a>b">two</b>', ["One and two"]),
+        ("<p>1 < 2 <b", ["1 < 2"]),
+        ("<p>One<!-- no <b> no", ["One"]),
+        ("<p>One<script>x = '<b>'; no", ["One"]),
+        ("<p>One<b>" + "<i>" * 30000 + "</u>" * 30000 + "two</b><div>Three</div>" + "<a " * 30000, ["Onetwo", "Three"]),
         ('<p>One</p><svg title="a>b"/><p>Two</p><svg><path/></svg><p>Three</p>', ["One", "Two", "Three"]),
         ("<p>One <svg><g><text>no</text></g></p><p>Two</p><svg><foreignObject><p>no</p></foreignObject><a>no</a></svg>", ["One", "Two"]),
     ],
