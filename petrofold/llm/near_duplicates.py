@@ -205,6 +205,7 @@ def pairs_apart(texts: DataFrame, rarity: Broadcast, folder: str) -> DataFrame:
 
     schema = "key binary, label binary, code long, early boolean, " + ", ".join(f"{x} double" for x in sizes)
     texts.select("key", "label", "text").mapInArrow(rarest, schema).write.parquet(os.path.join(folder, "rarest"))
+    common.destroy()
     found = texts.sparkSession.read.parquet(os.path.join(folder, "rarest"))
     # Texts with a shingle's most frequent label need not meet each other, so a large group costs no more than its size.
     labels = found.groupBy("code", "label").agg(F.count(F.lit(1)).alias("n"), F.max("early").alias("early"))
@@ -218,8 +219,22 @@ def pairs_apart(texts: DataFrame, rarity: Broadcast, folder: str) -> DataFrame:
     return met.select(F.expr("greatest(a.key, b.key)").alias("u"), F.expr("least(a.key, b.key)").alias("v")).distinct()
 
 
+def _climb(links: DataFrame, ties: DataFrame) -> DataFrame:
+    """A label for every text of ``ties`` (key, ties): texts with the same one are connected by ``links``.
+
+    Each text takes the name of the linked text with the most ties, or its own,
+    and then that text's label.
+    """
+    ends = links.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))).alias("x"))
+    near = ends.select(F.col("x.u").alias("key"), F.col("x.v").alias("near"))
+    reached = near.join(ties.withColumnRenamed("key", "near"), "near").unionByName(ties.withColumn("near", F.col("key")))
+    first = reached.groupBy("key").agg(F.max(F.struct("ties", "near"))["near"].alias("first"))
+    then = first.select(F.col("key").alias("first"), F.col("first").alias("label"))
+    return first.join(then, "first").select("key", "label")
+
+
 def text_groups(docs: DataFrame) -> DataFrame:
-    """Label of the group of every text that shares a band with another: columns key, label.
+    """Label of the group of every text that is linked to another: columns key, label.
 
     Groups are connected by pairs of texts whose similarity reaches ``SIMILARITY``.
     """
@@ -229,7 +244,7 @@ def text_groups(docs: DataFrame) -> DataFrame:
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet(os.path.join(folder, name))
-        return spark.read.parquet(os.path.join(folder, name))
+        return spark.read.schema(rows.schema).parquet(os.path.join(folder, name))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -240,27 +255,21 @@ def text_groups(docs: DataFrame) -> DataFrame:
     sizes = bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = stored("shared", bands.join(sizes, "band"))
     # The text that others were copied from shares more samples with them than they do with each other.
-    ties = shared.groupBy("key").agg(F.sum("size").alias("ties"))
+    ties = stored("ties", shared.groupBy("key").agg(F.sum("size").alias("ties")))
     centres = shared.join(ties, "key").groupBy("band").agg(F.max(F.struct("ties", "key")).alias("most"), F.min("key").alias("low"))
     pairs = shared.join(centres, "band").select(F.col("key").alias("u"), F.explode(F.array("most.key", "low")).alias("v")).where("u != v")
-    pairs = stored("pairs", pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    compared = shared.select("key").distinct()
-    texts = stored("texts", _keyed(docs).select("key", "text").join(compared, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
-    linked = connected_components(spark, _links(pairs, texts, rarity)).withColumnRenamed("node", "key")
-    groups = stored("groups", compared.join(linked, "key", "left").select("key", F.coalesce("label", "key").alias("label")))
+    texts = stored("texts", _keyed(docs).select("key", "text").join(ties, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
+    links = stored("centre-links", _links(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), texts, rarity))
 
-    labelled = shared.join(groups, "key")
+    labels = stored("labels", _climb(links, ties))
+    labelled = shared.join(labels, "key")
     split = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     apart = stored("apart", labelled.join(split, "band", "left_semi").select("key", "label").distinct())
-    if apart.isEmpty():
-        return groups
-    links = stored("links", _links(pairs_apart(texts.join(apart, "key"), rarity, folder), texts, rarity))
-    if links.isEmpty():
-        return groups
-    ends = [groups.select(F.col("key").alias(x), F.col("label").alias(f"{x}_label")) for x in "uv"]
-    joined = links.join(ends[0], "u").join(ends[1], "v").select(F.col("u_label").alias("u"), F.col("v_label").alias("v")).distinct()
-    merged = connected_components(spark, joined).select(F.col("node").alias("label"), F.col("label").alias("merged"))
-    return groups.join(merged, "label", "left").select("key", F.coalesce("merged", "label").alias("label"))
+    if not apart.isEmpty():
+        links = links.unionByName(stored("other-links", _links(pairs_apart(texts.join(apart, "key"), rarity, folder), texts, rarity)))
+    # All that follows reads stored links.
+    rarity.destroy()
+    return connected_components(spark, links).withColumnRenamed("node", "key")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -280,8 +289,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents less all but one of each near-duplicate group: that with the smallest doc_id."""
-    text_key = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-    first = near_duplicate_groups(docs).select(F.col("group_key").alias("_key"), F.col("group_id").alias("_id")).distinct()
-    keyed = docs.withColumn("_key", text_key)
-    kept = keyed.join(first, (keyed["_key"] == first["_key"]) & keyed["doc_id"].eqNullSafe(first["_id"]), "left_semi")
-    return kept.dropDuplicates(["_key"]).drop("_key")
+    first = near_duplicate_groups(docs).select("group_key", "group_id").distinct()
+    keyed = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key"))
+    kept = keyed.join(first, F.expr("key = group_key and row.doc_id <=> group_id"), "left_semi")
+    return kept.dropDuplicates(["key"]).select("row.*")

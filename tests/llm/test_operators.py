@@ -97,8 +97,8 @@ def test_repeated_windows_are_removed(docs, empty):
 def test_near_duplicates_form_groups(spark, docs, empty):
     groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect() if r.doc_id}
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8, 10: 10}
-    kept = near_duplicates.keep_one_of_each(docs)
-    assert kept.columns == docs.columns and kept.count() == 7
+    kept = near_duplicates.keep_one_of_each(docs.withColumnRenamed("score", "_key"))
+    assert kept.columns == ["doc_id", "text", "_key"] and kept.count() == 7
     assert near_duplicates.near_duplicate_groups(empty).isEmpty()
 
 
