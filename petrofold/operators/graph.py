@@ -10,8 +10,8 @@ algorithm (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii,
 "Connected Components in MapReduce and Beyond", 2014). Each step is one
 grouped aggregation and one join over the edge list; the number of rounds
 grows with the logarithm of the component size, not with the length of the
-longest chain of transfers. Each round's edges are checkpointed to the
-session's checkpoint folder so the plan does not grow with the rounds.
+longest chain of transfers. Each round's edges are written to the
+session's shared folder so the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrofold.session import shared_dir
+from petrofold.session import run_dir, shared_dir
 
 # Safety bound on rounds; the algorithm needs O(log^2 n) of them.
 MAX_ROUNDS = 100
@@ -80,17 +80,21 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     edge (u, v) then has v < u, no edge leaves a v and no u has two edges.
     That is the algorithm's fixed point, and v is the minimum of u's component.
     """
-    shared_dir(spark)
-    current = edges.checkpoint()
+    folder = run_dir(spark, "components")
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    current = stored("edges", edges.select("u", "v"))
     nodes = current.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        centers = nxt.select(F.col("v").alias("u")).distinct()
-        loose = nxt.groupBy("u").count().join(centers.withColumn("center", F.lit(True)), "u", "left").where("count > 1 or center")
-        if loose.isEmpty():
-            labels = nxt.select(F.col("u").alias("node"), F.col("v").alias("label"))
+    for step in range(max_rounds):
+        current = stored(f"round-{step}", _small_star(_large_star(current)))
+        ends = current.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("out")), F.struct(F.col("v").alias("node"), F.lit(0).alias("out")))).alias("end"))
+        degrees = ends.groupBy("end.node").agg(F.sum("end.out").alias("out"), F.min("end.out").alias("least"))
+        if degrees.where("out > 1 or out = 1 and least = 0").isEmpty():
+            labels = current.select(F.col("u").alias("node"), F.col("v").alias("label"))
             return nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
-        current = nxt
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
