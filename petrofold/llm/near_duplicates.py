@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
 WORD_SLOTS = 1 << 18
-SHINGLE_SLOTS = 1 << 20
+SHINGLE_SLOTS = 1 << 18
 
 # Room for rounding where sizes are compared before the texts are.
 ROUNDING = 1e-5
@@ -51,6 +51,14 @@ _GAMMA = _gamma_quantiles()
 _LOG_GAMMA = np.log(_GAMMA)
 
 
+def _slot_totals(counts: DataFrame, slots: int) -> np.ndarray:
+    """Sums of ``n`` for each slot from -1 on (columns slot, n), as one array; the last entry is that of slot -1."""
+    total = np.zeros(slots + 1, np.int64)
+    found = counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    total[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
 def word_rarity(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency of each of ``WORD_SLOTS`` word slots over all texts."""
 
@@ -64,9 +72,7 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(total[seen], texts))], ["slot", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    number = np.zeros(WORD_SLOTS + 1)
-    number[counts["slot"]] = counts["n"]
+    number = _slot_totals(docs.select("text").mapInArrow(count, "slot long, n long"), WORD_SLOTS)
     return (1 + np.log((number[-1] + 1) / (number[:-1] + 1))).astype(np.float32)
 
 
@@ -146,10 +152,7 @@ def shingle_counts(texts: DataFrame, rarity: Broadcast) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["slot", "n"])
 
-    counts = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    number = np.zeros(SHINGLE_SLOTS, np.int64)
-    number[counts["slot"]] = counts["n"]
-    return number
+    return _slot_totals(texts.select("text").mapInArrow(count, "slot long, n long"), SHINGLE_SLOTS)[:-1]
 
 
 def rarest_shingles(text: np.ndarray, code: np.ndarray, weight: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
