@@ -8,6 +8,8 @@ import pytest
 
 from petrofold import jobs
 from petrofold.operators.settings import check_settings
+from petrofold.plans import report
+from petrofold.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -18,7 +20,12 @@ def _data(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-@pytest.mark.parametrize("job", [jobs.well_summary, jobs.annual_well_report, jobs.operator_annual_totals])
+def _report(spark, tables_dir):
+    """The report before it is published; the job returns the rows of the published files."""
+    return report.annual_well_report(*(read_table(spark, tables_dir, name) for name in ("production", "completions")))
+
+
+@pytest.mark.parametrize("job", [jobs.well_summary, _report, jobs.operator_annual_totals])
 def test_no_python_in_report_plans(spark, data_root, job):
     plan = _plan(job(spark, _data(data_root)))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInArrow", "MapInPandas"):
@@ -34,7 +41,7 @@ def test_well_summary_shuffles_twice_and_prunes(spark, data_root):
 
 
 def test_report_prunes_years_at_the_scan(spark, data_root):
-    plan = _plan(jobs.annual_well_report(spark, _data(data_root)))
+    plan = _plan(_report(spark, _data(data_root)))
     assert "In(report_year, [2020,2021,2022,2023])" in plan.split("PushedFilters:")[1]
     assert "EqualTo(report_year,2023)" in plan
 
