@@ -20,6 +20,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -34,6 +35,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
 WORD_SLOTS = 1 << 18
 SHINGLE_SLOTS = 1 << 18
+# Bits of a text's key that the filter before the texts' shuffle looks at.
+KEY_BITS = 24
 
 # Room for rounding where sizes are compared before the texts are.
 ROUNDING = 1e-5
@@ -236,6 +239,32 @@ def _climb(links: DataFrame, ties: DataFrame) -> DataFrame:
     return first.join(then, "first").select("key", "label")
 
 
+def _held_keys(keys: DataFrame) -> np.ndarray:
+    """A bit for each start of ``KEY_BITS`` bits that a key of ``keys`` has, as bytes."""
+    start = keys.select(F.expr(f"cast(conv(hex(left(key, {KEY_BITS // 8})), 16, 10) as int)").alias("start"))
+    filled = start.groupBy(F.shiftright("start", 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, start & 7)")).alias("bits")).toArrow()
+    held = np.zeros(1 << (KEY_BITS - 3), np.uint8)
+    held[filled["byte"].to_numpy()] = filled["bits"].to_numpy()
+    return held
+
+
+def _with_keys(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The texts whose key is in ``keys``.
+
+    A filter of fixed size keeps most other texts out of the join's shuffle.
+    It only saves work: the join decides, and more keys let more texts through.
+    """
+    held = texts.sparkSession.sparkContext.broadcast(_held_keys(keys))
+
+    @F.pandas_udf("boolean")
+    def maybe(key: pd.Series) -> pd.Series:
+        head = np.frombuffer(b"".join(k[: KEY_BITS // 8] for k in key), np.uint8).reshape(len(key), -1).astype(np.int64)
+        start = head @ (256 ** np.arange(head.shape[1])[::-1])
+        return pd.Series((held.value[start >> 3] >> (start & 7)) & 1 > 0)
+
+    return texts.where(maybe("key")).join(keys, "key", "left_semi")
+
+
 def text_groups(docs: DataFrame) -> DataFrame:
     """Label of the group of every text that is linked to another: columns key, label.
 
@@ -261,7 +290,7 @@ def text_groups(docs: DataFrame) -> DataFrame:
     ties = stored("ties", shared.groupBy("key").agg(F.sum("size").alias("ties")))
     centres = shared.join(ties, "key").groupBy("band").agg(F.max(F.struct("ties", "key")).alias("most"), F.min("key").alias("low"))
     pairs = shared.join(centres, "band").select(F.col("key").alias("u"), F.explode(F.array("most.key", "low")).alias("v")).where("u != v")
-    texts = stored("texts", _keyed(docs).select("key", "text").join(ties, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
+    texts = stored("texts", _with_keys(_keyed(docs).select("key", "text"), ties.select("key")).groupBy("key").agg(F.first("text").alias("text")))
     links = stored("centre-links", _links(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), texts, rarity))
 
     labels = stored("labels", _climb(links, ties))
