@@ -26,6 +26,7 @@ from petrofold.operators import (
     forecast,
     graph,
     lifecycle,
+    maturity,
     nearby,
     quality,
     rankings,
@@ -51,6 +52,9 @@ REVISED_SINCE = datetime.datetime(2026, 1, 1)
 # Time of the report version that today's is compared with.
 COMPARED_WITH = datetime.datetime(2025, 1, 1)
 
+# Year up to which late reports and revisions are known to the expected volumes.
+KNOWN_UNTIL = 2026
+
 # Report year the location grid job maps.
 GRID_YEAR = 2023
 
@@ -732,3 +736,8 @@ def stream_completion_history(spark: SparkSession, tables_dir: str) -> DataFrame
     stream = streams.read_parquet_stream(spark, _landed(tables_dir, "completions"), COMPLETIONS_SCHEMA, base=tables_dir)
     completion_streams.start_completion_history(stream, f"{out}/records", f"{out}/_checkpoint").awaitTermination()
     return completion_streams.current_completion_history(spark, f"{out}/records")
+
+
+def expected_final_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each report year's volume will still move through late reports and revisions."""
+    return maturity.expected_final_volumes(_production(spark, tables_dir), KNOWN_UNTIL)

@@ -135,6 +135,37 @@ WHERE API_num IS NULL OR formation IS NULL
         WHERE k2.report_year = k.report_year AND k2.API_num = k.API_num AND k2.formation = k.formation)
 """
 
+
+
+def expected_final_volumes_sql(as_of_year: int) -> str:
+    """Every report year's volume as known in each later year, restated row by row, and the growth still to come."""
+    return f"""
+WITH r AS (
+  SELECT DISTINCT * FROM production
+  WHERE isfinite(coalesce(oil_prod, 0)) AND isfinite(coalesce(gas_prod, 0)) AND report_year < {as_of_year}
+), seen AS (
+  SELECT r.*, {API_NUM_SQL} AS API_num, k
+  FROM r, range(1, 200) AS t(k)
+  WHERE report_year + k <= {as_of_year} AND (revised_at IS NULL OR revised_at < make_timestamp(report_year + k + 1, 1, 1, 0, 0, 0))
+), ranked AS (
+  SELECT *, max(revised_at) OVER (PARTITION BY report_year, API_num, formation, k) AS newest FROM seen
+), v AS (
+  SELECT report_year, k, sum(coalesce(oil_prod, 0) + coalesce(gas_prod, 0) / 6) AS boe FROM ranked
+  WHERE API_num IS NULL OR formation IS NULL OR revised_at IS NOT DISTINCT FROM newest GROUP BY ALL
+), years AS (SELECT DISTINCT report_year, {as_of_year} - report_year AS n FROM production WHERE report_year < {as_of_year}
+), grid AS (
+  SELECT y.report_year, t.k, coalesce(a.boe, 0) AS before, coalesce(b.boe, 0) AS after
+  FROM years y JOIN range(1, 200) AS t(k) ON t.k < y.n
+  LEFT JOIN v a ON a.report_year = y.report_year AND a.k = t.k LEFT JOIN v b ON b.report_year = y.report_year AND b.k = t.k + 1
+), g AS (SELECT k, CASE WHEN sum(before) = 0 THEN 1.0 ELSE sum(after) / sum(before) END AS growth FROM grid GROUP BY k)
+SELECT years.report_year, n AS years_known, coalesce(boe, 0.0) AS known_boe,
+       coalesce(boe, 0.0) * coalesce((SELECT product(growth) FROM g WHERE g.k >= n), 1.0) AS expected_boe
+FROM years LEFT JOIN v ON v.report_year = years.report_year AND v.k = n
+"""
+
+
+EXPECTED_FINAL_VOLUMES_SQL = expected_final_volumes_sql(2026)
+
 FORMATION_ANNUAL_TOTALS_SQL = f"""
 SELECT report_year, formation, count(*) AS rows, count(DISTINCT API_num) AS wells,
        coalesce(sum(oil_prod), 0.0) AS oil_prod, coalesce(sum(gas_prod), 0.0) AS gas_prod,

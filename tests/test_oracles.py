@@ -74,6 +74,7 @@ CASES = [
     ("unmatched_production_wells", jobs.unmatched_production_wells, Q.UNMATCHED_PRODUCTION_WELLS_SQL, PC),
     ("orphan_completions", jobs.orphan_completions, Q.ORPHAN_COMPLETIONS_SQL, PC),
     ("restated_rows", jobs.restated_rows, Q.RESTATED_ROWS_SQL, P),
+    ("expected_final_volumes", jobs.expected_final_volumes, Q.EXPECTED_FINAL_VOLUMES_SQL, P),
     ("late_revisions", jobs.late_revisions, Q.LATE_REVISIONS_SQL, P),
     ("latest_revision_upsert", jobs.latest_revision_upsert, Q.LATEST_REVISION_UPSERT_SQL, P),
     ("year_coverage", jobs.year_coverage, Q.YEAR_COVERAGE_SQL, P),
@@ -98,7 +99,7 @@ CASES = [
 # Every job runs on the odd tables (nulls, repeats, malformed ids); the
 # report path also runs on the larger sf0.01 tables.
 LARGER = {"well_summary", "annual_well_report", "join_completions", "filter_producing", "export_csv_by_year",
-          "operator_annual_totals", "latest_revision_upsert", "top_wells_by_boe", "manifest_json"}
+          "operator_annual_totals", "latest_revision_upsert", "top_wells_by_boe", "manifest_json", "expected_final_volumes"}
 
 
 def _check(spark, data_root, folder, case):
