@@ -103,3 +103,11 @@ def test_packed_pieces_cover_every_id_once(spark, table):
         assert p.offset == filled.get(p.sequence_id, 0)
         filled[p.sequence_id] = p.offset + p.length
     assert max(filled.values()) <= 2048
+
+
+def test_languages_of_documents_not_learned_from(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    labels = {r.doc_id: r.lang for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).where("lang is not null and text rlike '[a-z]'").collect()}
+    found = [r for r in queries.document_languages(spark, folder).collect() if r.held_out and r.doc_id in labels]
+    right = sum(r.lang_pred == labels[r.doc_id] for r in found)
+    assert len(found) > 100 and right >= 0.95 * len(found), (right, len(found))
