@@ -63,31 +63,39 @@ def exponential_decline_fit(wells: DataFrame, min_points: int = MIN_POINTS) -> D
 B_GRID = np.round(np.linspace(0.05, 2.0, 40), 4)
 
 
-def _fit_hyperbolic(t: np.ndarray, q: np.ndarray) -> tuple[float, float, float, float]:
-    """Best (qi, Di, b, rmse of ln q) of q = qi / (1 + b Di t)^(1/b) over the b grid.
+def _fit_hyperbolic(t: np.ndarray, logq: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+    """Best (qi, Di, b, rmse of ln q) of q = qi / (1 + b Di t)^(1/b) over the b grid, for many wells at once.
 
-    For a fixed b, q^-b is linear in t, so each grid point is a linear least
-    squares fit; the grid point with the smallest error in ln q wins.
+    Well i has the next ``size[i]`` points. For a fixed b, q^-b is linear in
+    t, so each grid point is a linear least squares fit; the grid point with
+    the smallest error in ln q wins.
     """
-    logq = np.log(q)
-    best = (np.exp(logq.mean()), 0.0, float(B_GRID[0]), float(np.sqrt(np.mean((logq - logq.mean()) ** 2))))
-    tm = t.mean()
-    dt = t - tm
-    stt = float(np.sum(dt * dt))
-    for b in B_GRID:
-        z = np.exp(-b * logq)
-        c1 = float(np.sum(dt * (z - z.mean())) / stt)
-        c0 = float(z.mean() - c1 * tm)
-        if c0 <= 0:
-            continue
-        base = 1.0 + (c1 / c0) * t
-        if np.any(base <= 0):
-            continue
-        qi = c0 ** (-1.0 / b)
-        pred = np.log(qi) - np.log(base) / b
-        rmse = float(np.sqrt(np.mean((logq - pred) ** 2)))
-        if rmse < best[3]:
-            best = (qi, c1 / (c0 * b), float(b), rmse)
+    first = np.cumsum(size) - size
+
+    def mean(x: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(x, first) / size
+
+    def each(x: np.ndarray) -> np.ndarray:
+        return np.repeat(x, size)
+
+    level, middle = mean(logq), mean(t)
+    dt = t - each(middle)
+    spread = mean(dt * dt)
+    best = [np.exp(level), np.zeros(len(size)), np.full(len(size), B_GRID[0]), np.sqrt(mean((logq - each(level)) ** 2))]
+    # A curve that is not positive at every point of a well gives no number and never wins.
+    with np.errstate(all="ignore"):
+        for b in B_GRID:
+            z = np.exp(-b * logq)
+            c1 = mean(dt * (z - each(mean(z)))) / spread
+            c0 = mean(z) - c1 * middle
+            c0[c0 <= 0] = np.nan
+            base = 1.0 + each(c1 / c0) * t
+            base[base <= 0] = np.nan
+            qi = c0 ** (-1.0 / b)
+            rmse = np.sqrt(mean((logq - each(np.log(qi)) + np.log(base) / b) ** 2))
+            found = [qi, c1 / (c0 * b), np.full(len(size), b), rmse]
+            better = rmse < best[3]
+            best = [np.where(better, new, old) for new, old in zip(found, best)]
     return best
 
 
@@ -102,22 +110,22 @@ _FIT_TYPE = T.StructType(
 
 
 @F.pandas_udf(_FIT_TYPE)
-def _fit_series(points: pd.Series) -> pd.DataFrame:
-    # One Arrow batch holds many wells; each well's points are (year, volume) pairs.
-    out = []
-    for pts in points:
-        years = np.array([p["report_year"] for p in pts], dtype=float)
-        q = np.array([p["boe_prod"] for p in pts], dtype=float)
-        out.append(_fit_hyperbolic(years - years.min(), q))
-    return pd.DataFrame(out, columns=["initial_rate", "initial_decline", "b_factor", "rmse_log"])
+def _fit_series(years: pd.Series, volumes: pd.Series) -> pd.DataFrame:
+    # One Arrow batch holds many wells; each has an array of years since its first and one of volumes.
+    names = _FIT_TYPE.names
+    if years.empty:
+        return pd.DataFrame(columns=names, dtype=float)
+    size = years.map(len).to_numpy()
+    t, q = (np.concatenate(x.to_list()).astype(float) for x in (years, volumes))
+    return pd.DataFrame(dict(zip(names, _fit_hyperbolic(t, np.log(q), size))))
 
 
 def hyperbolic_decline_fit(wells: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     """Arps hyperbolic fit per well: initial rate, initial decline and b factor.
 
     Each well's points (at most one per report year) are gathered into one
-    sorted array in the JVM; the fit then runs in a vectorized UDF over
-    Arrow batches of many wells, with no per-well Python call overhead.
+    sorted array in the JVM; the fit then runs over all wells of an Arrow
+    batch at once.
     """
     pts = decline_points(wells)
     per_well = (
@@ -125,7 +133,8 @@ def hyperbolic_decline_fit(wells: DataFrame, min_points: int = MIN_POINTS) -> Da
         .agg(F.sort_array(F.collect_list(F.struct("report_year", "boe_prod"))).alias("_pts"))
         .filter(F.size("_pts") >= min_points)
     )
-    fitted = per_well.select("API_num", F.col("_pts"), _fit_series("_pts").alias("_fit"))
+    since = F.expr("transform(_pts, p -> p.report_year - _pts[0].report_year)")
+    fitted = per_well.select("API_num", "_pts", _fit_series(since, F.col("_pts.boe_prod")).alias("_fit"))
     return fitted.select(
         "API_num",
         F.size("_pts").cast("long").alias("years_used"),
