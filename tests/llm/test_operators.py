@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -149,6 +151,37 @@ def test_fingerprints_follow_edits(spark):
     assert (same, none, short) == (1.0, 1.0, 0.0) and 0.3 < edited < 0.8 and other < 0.2
 
 
+def _plain_fingerprint(text: str) -> str:
+    """The fingerprint by plain loops: every k-mer numbered, the two smallest of each bin hashed in text order."""
+
+    def hashed(*values: bytes) -> int:
+        seed = 42
+        for value in values:
+            seed = xxhash.xxh64_intdigest(value, seed)
+        return seed - (seed >> 63 << 64)
+
+    def long(value: int) -> bytes:
+        return value.to_bytes(8, "little", signed=True)
+
+    tokens = [t.encode() for t in re.findall(r"\S{1,8}", text, re.ASCII)]
+    seen, bins = Counter(), {}
+    for place in range(len(tokens)):
+        kmer = hashed(*tokens[place : place + 2]) >> 28
+        value = hashed(long(kmer), seen[kmer].to_bytes(4, "little")) >> 28
+        seen[kmer] += 1
+        bins.setdefault((value >> 30) + order_minhash.BINS // 2, []).append((value, place))
+    parts = ["-" * 8] * order_minhash.BINS
+    for i, values in bins.items():
+        kept = sorted(sorted(values)[:2], key=lambda x: x[1])
+        parts[i] = f"{hashed(*(long(value) for value, _ in kept)) & 0xFFFFFFFF:08x}"
+    return "".join(parts)
+
+
+def test_fingerprints_equal_plain_ones(docs):
+    rows = docs.select("text", order_minhash.fingerprint("text").alias("found")).collect()
+    assert [r.found for r in rows] == [_plain_fingerprint(r.text or "") for r in rows]
+
+
 def test_next_text_wraps_around(docs, empty):
     rows = order_minhash.with_next(docs).collect()
     texts = sorted((-1 if r.doc_id is None else r.doc_id, r.text or "") for r in docs.collect())
