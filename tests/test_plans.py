@@ -7,6 +7,7 @@ import os
 import pytest
 
 from petrofold import jobs
+from petrofold.columns import PRODUCTION_SCHEMA
 from petrofold.operators.settings import check_settings
 from petrofold.plans import report
 from petrofold.sources.tables import read_table
@@ -40,6 +41,26 @@ def test_well_summary_shuffles_twice_and_prunes(spark, data_root):
     assert "revised_at" not in plan
 
 
+def test_incremental_summary_shuffles_production_once(spark, data_root):
+    production = read_table(spark, _data(data_root), "production")
+    plan = _plan(report.incremental_well_summary(production, jobs.REVISED_SINCE))
+    # One shuffle finds the affected years, the other serves repeats and rollup.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "HashAggregate(keys=[gas_prod" not in plan
+
+
+def test_summary_to_store_equals_well_summary(spark):
+    def row(seq, name, days, oil, gas):
+        return (2025, "001", seq, "00", "F", name, 7, days, *[None] * 8, gas, oil, None, None)
+
+    nan = float("nan")
+    rows = [row("1", "A", 10, 6.0, 0.0), row("1", "A", 10, 6.0, -0.0), row("1", None, 10, 6.0, None), row("2", "B", 0, nan, 1.0), row("2", "B", 0, nan, 1.0)]
+    rows += [row(None, "C", None, 1.0, 2.0), row(None, "C", None, 1.0, 2.0), row(None, "D", 5, -0.0, None)]
+    production = spark.createDataFrame(rows, PRODUCTION_SCHEMA)
+    found, expected = (sorted(map(str, f(production).collect())) for f in (report.well_summary_to_store, report.well_summary))
+    assert found == expected and len(found) == 3
+
+
 def test_report_prunes_years_at_the_scan(spark, data_root):
     plan = _plan(_report(spark, _data(data_root)))
     assert "In(report_year, [2020,2021,2022,2023])" in plan.split("PushedFilters:")[1]
